@@ -30,37 +30,45 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 
 def running_totals(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],
-                   value: str | Column, out_col: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out_col`` = inclusive running sum of ``value`` within ``part_cols`` in ``order_cols``.
+                   values: Mapping[str, str | Column], buckets: int | None = None) -> DataFrame:
+    """Add one inclusive running sum per ``values`` entry (output name -> summed expression).
 
-    ``order_cols`` must order the rows of a part uniquely for the result to be exact.
+    Sums run within ``part_cols`` in ``order_cols``, which must order the rows of a part
+    uniquely for the result to be exact.
     """
     part_cols = list(part_cols)
     order_cols = list(order_cols)
     nb = _bucket_count(df, buckets)
-    val = F.col(value) if isinstance(value, str) else value
-    staged = df.withColumn("_rt_value", val)
+    names = list(values)
+    staged = df.select(
+        "*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_rt_v{i}") for i, v in enumerate(values.values())]
+    )
     ranged = staged.repartitionByRange(nb, *[F.col(c) for c in part_cols], *order_cols)
     ranged = ranged.withColumn("_rt_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
-    totals = ranged.groupBy("_rt_bucket", *part_cols).agg(F.sum("_rt_value").alias("_rt_total"))
+    totals = ranged.groupBy("_rt_bucket", *part_cols).agg(
+        *[F.sum(f"_rt_v{i}").alias(f"_rt_t{i}") for i in range(len(names))]
+    )
     before = Window.partitionBy(*part_cols).orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_rt_bucket", *part_cols,
-        F.coalesce(F.sum("_rt_total").over(before), F.lit(0)).alias("_rt_offset"),
+        *[F.coalesce(F.sum(f"_rt_t{i}").over(before), F.lit(0)).alias(f"_rt_o{i}") for i in range(len(names))],
     )
     inside = Window.partitionBy("_rt_bucket", *part_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = ranged.join(offsets, ["_rt_bucket", *part_cols], "inner")
-    out = joined.withColumn(out_col, F.col("_rt_offset") + F.sum("_rt_value").over(inside))
-    return out.drop("_rt_bucket", "_rt_offset", "_rt_value")
+    out = ranged.join(offsets, ["_rt_bucket", *part_cols], "inner")
+    out = out.select(
+        "*", *[(F.col(f"_rt_o{i}") + F.sum(f"_rt_v{i}").over(inside)).alias(name) for i, name in enumerate(names)]
+    )
+    helper = ["_rt_bucket"] + [f"_rt_{k}{i}" for i in range(len(names)) for k in ("v", "o")]
+    return out.drop(*helper)
 
 
 def rank_within(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],
                 out_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """0-based row number within ``part_cols`` in ``order_cols`` (which must be unique)."""
-    out = running_totals(df, part_cols, order_cols, F.lit(1).cast("bigint"), "_rk_cum", buckets)
+    out = running_totals(df, part_cols, order_cols, {"_rk_cum": F.lit(1).cast("bigint")}, buckets)
     return out.withColumn(out_col, F.col("_rk_cum") - F.lit(1)).drop("_rk_cum")
 
 
@@ -77,7 +85,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Iterable[str], value: str,
         .groupBy(*group_cols, value)
         .agg(F.count(F.lit(1)).alias("_q_count"))
     )
-    cum = running_totals(hist, group_cols, [F.col(value)], "_q_count", "_q_cum", buckets)
+    cum = running_totals(hist, group_cols, [F.col(value)], {"_q_cum": "_q_count"}, buckets)
     sizes = hist.groupBy(*group_cols).agg(F.sum("_q_count").alias("_q_n"))
 
     targets = []
