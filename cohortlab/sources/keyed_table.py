@@ -1,0 +1,68 @@
+"""A keyed Parquet table updated by idempotent merges, one snapshot per batch.
+
+Streaming sinks and incremental feature refreshes need "merge these rows by key,
+delete those keys" with exactly-once results across restarts.  Without a table format
+that offers ``MERGE``, each merge here writes a complete new snapshot
+``<root>/v=<batch>`` from the previous snapshot and the changes.  Re-running batch ``b``
+rewrites ``v=b`` from the same previous snapshot, so a replay after a crash gives the
+same table; readers take the highest committed snapshot.  Where a transactional table
+format is available, its ``MERGE INTO`` does the same job in place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMITTED = "_COMMITTED"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def versions(self) -> list[int]:
+        """Committed snapshot numbers, ascending."""
+        fs, path = self._fs()
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(status.getPath().suffix("/" + _COMMITTED)):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def snapshot(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v={version:020d}")
+
+    def latest(self, schema: str | None = None) -> DataFrame | None:
+        vs = self.versions()
+        if not vs:
+            return self.spark.createDataFrame([], schema) if schema else None
+        return self.snapshot(vs[-1])
+
+    def merge(self, batch_id: int, upserts: DataFrame, delete_keys: DataFrame | None = None) -> None:
+        """Write snapshot ``batch_id`` = previous snapshot minus changed/deleted keys, plus upserts."""
+        previous = [v for v in self.versions() if v < batch_id]
+        new = upserts
+        if previous:
+            base = self.snapshot(previous[-1])
+            base = base.join(upserts.select(*self.key), self.key, "left_anti")
+            if delete_keys is not None:
+                base = base.join(delete_keys.select(*self.key), self.key, "left_anti")
+            new = base.select(*upserts.columns).unionByName(upserts)
+        target = f"{self.root}/v={batch_id:020d}"
+        new.write.mode("overwrite").parquet(target)
+        fs, _ = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{_COMMITTED}"), True).close()
