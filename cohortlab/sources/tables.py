@@ -117,3 +117,18 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+class FrameTables(SourceTables):
+    """Source tables given as DataFrames (an increment, a test fixture, a filtered view)."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        for name, df in frames.items():
+            check_schema(df.schema, SCHEMAS[name], name)
+            self._cache[name] = df.select(*SCHEMAS[name].fieldNames())
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._cache:
+            raise AttributeError(name)
+        return self._cache[name]
