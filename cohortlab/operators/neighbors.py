@@ -88,12 +88,15 @@ def _nan_euclidean_topk(q: pd.DataFrame, c: pd.DataFrame, p: int, n_targets: int
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
                       feature_cols: Sequence[str], k: int,
                       want_cols: Sequence[str] | None = None, valid_cols: Sequence[str] | None = None,
-                      exclude_self: bool = False, block_rows: int = 4096) -> DataFrame:
+                      exclude_self: bool = False, block_rows: int = 4096,
+                      group_col: str | None = None) -> DataFrame:
     """The ``k`` nearest candidates per query and target, exactly.
 
     Returns ``query_id, target, cand_id, dist, rank`` (rank from 1) with at most ``k``
     rows per (query, target).  ``want_cols`` / ``valid_cols`` are boolean columns, one
     per target; without them there is a single target 0 that every row wants and serves.
+    With ``group_col`` only rows of the same group are compared (a query may sit in
+    several groups); blocks are then sized by the largest group.
     """
     p = len(feature_cols)
     n_targets = len(want_cols) if want_cols else 1
@@ -102,10 +105,15 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
         else [F.lit(True).alias("want_0")]
     valids = [F.coalesce(F.col(c), F.lit(False)).alias(f"valid_{t}") for t, c in enumerate(valid_cols)] if valid_cols \
         else [F.lit(True).alias("valid_0")]
-    q = queries.select(F.col(id_col).cast("bigint").alias("id"), *feats, *wants)
-    c = candidates.select(F.col(id_col).cast("bigint").alias("id"), *feats, *valids)
+    grp = [F.col(group_col).alias("grp")] if group_col else [F.lit(0).alias("grp")]
+    q = queries.select(F.col(id_col).cast("bigint").alias("id"), *grp, *feats, *wants)
+    c = candidates.select(F.col(id_col).cast("bigint").alias("id"), *grp, *feats, *valids)
 
-    nq_rows, nc_rows = q.count(), c.count()
+    if group_col:
+        nq_rows = q.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
+        nc_rows = c.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
+    else:
+        nq_rows, nc_rows = q.count(), c.count()
     nbq = max(1, math.ceil(nq_rows / block_rows))
     nbc = max(1, math.ceil(nc_rows / block_rows))
     qb = F.pmod(F.xxhash64("id"), F.lit(nbq)).cast("int")
@@ -116,9 +124,89 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
     def pair_topk(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         return _nan_euclidean_topk(qdf, cdf, p, n_targets, k, exclude_self)
 
-    local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+    local = q.groupBy("grp", "qb", "cb").cogroup(c.groupBy("grp", "qb", "cb")).applyInPandas(
         pair_topk, "query_id long, target int, cand_id long, dist double"
     )
+    if group_col:
+        local = local.dropDuplicates(["query_id", "target", "cand_id"])
     w = Window.partitionBy("query_id", "target").orderBy("dist", "cand_id")
     ranked = local.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k)
+
+
+def projection_widths(df: DataFrame, hash_cols: Sequence[str], tables: int, width_factor: float,
+                      seed: int) -> list[tuple[np.ndarray, float, float]]:
+    """Per hash table: a Gaussian direction, an offset and a bucket width.
+
+    The width is ``width_factor`` times the standard deviation of the projection over
+    ``df`` (one small aggregate), so buckets follow the spread of the data in the same
+    units the distance uses.
+    """
+    rng = np.random.default_rng(seed)
+    dirs = [rng.normal(size=len(hash_cols)) for _ in range(tables)]
+    projs = []
+    for r in dirs:
+        proj = F.lit(0.0)
+        for coef, c in zip(r, hash_cols):
+            proj = proj + F.lit(float(coef)) * F.col(c).cast("double")
+        projs.append(proj)
+    row = df.agg(*[F.stddev_pop(p).alias(f"s{t}") for t, p in enumerate(projs)]).first()
+    out = []
+    for t, r in enumerate(dirs):
+        w = max(float(row[f"s{t}"] or 0.0) * width_factor, 1e-12)
+        out.append((r, float(rng.uniform(0, w)), w))
+    return out
+
+
+def projection_buckets(df: DataFrame, hash_cols: Sequence[str],
+                       params: list[tuple[np.ndarray, float, float]]) -> DataFrame:
+    """Add ``lsh_bucket``: one row per hash table, bucket ``floor((x . r + b) / w)``.
+
+    Near points tend to share a bucket of at least one table.  ``hash_cols`` must be
+    complete (no NULLs).
+    """
+    keys = []
+    for t, (r, b, w) in enumerate(params):
+        proj = F.lit(b)
+        for coef, c in zip(r, hash_cols):
+            proj = proj + F.lit(float(coef)) * F.col(c).cast("double")
+        keys.append(F.concat_ws(":", F.lit(t), F.floor(proj / F.lit(w)).cast("string")))
+    return df.withColumn("lsh_bucket", F.explode(F.array(*keys)))
+
+
+def approximate_nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
+                                  feature_cols: Sequence[str], hash_cols: Sequence[str], k: int,
+                                  want_cols: Sequence[str] | None = None, valid_cols: Sequence[str] | None = None,
+                                  tables: int = 8, width_factor: float = 1.0, seed: int = 42,
+                                  block_rows: int = 4096) -> DataFrame:
+    """Neighbours searched among rows sharing a hash bucket, exact search for the rest.
+
+    Candidates are the rows that share at least one random-projection bucket with the
+    query.  A (query, target) that finds fewer than ``k`` candidates there is answered by
+    the exact search, so no query ends with fewer donors than the exact method gives.
+    """
+    params = projection_widths(candidates, hash_cols, tables, width_factor, seed)
+    qh = projection_buckets(queries, hash_cols, params)
+    ch = projection_buckets(candidates, hash_cols, params)
+    found = nearest_neighbors(qh, ch, id_col, feature_cols, k, want_cols, valid_cols,
+                              block_rows=block_rows, group_col="lsh_bucket")
+    n_targets = len(want_cols) if want_cols else 1
+    counts = found.groupBy("query_id", "target").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = queries.select(
+        F.col(id_col).cast("bigint").alias("query_id"),
+        F.explode(F.array(*[
+            F.when(F.coalesce(F.col(w), F.lit(False)) if want_cols else F.lit(True), F.lit(t))
+            for t, w in enumerate(want_cols or [None] * n_targets)
+        ])).alias("target"),
+    ).filter(F.col("target").isNotNull())
+    short = wanted.join(counts, ["query_id", "target"], "left").filter(
+        F.coalesce(F.col("_n"), F.lit(0)) < F.lit(k)
+    ).select("query_id", "target")
+    short_targets = short.groupBy("query_id").agg(F.collect_set("target").alias("_ts"))
+    retry = queries.join(short_targets, F.col(id_col).cast("bigint") == F.col("query_id"), "inner")
+    retry_wants = [F.array_contains("_ts", F.lit(t)).alias(f"_retry{t}") for t in range(n_targets)]
+    retry = retry.select(*queries.columns, *retry_wants)
+    exact = nearest_neighbors(retry, candidates, id_col, feature_cols, k,
+                              [f"_retry{t}" for t in range(n_targets)], valid_cols, block_rows=block_rows)
+    kept = found.join(short, ["query_id", "target"], "left_anti")
+    return kept.unionByName(exact)

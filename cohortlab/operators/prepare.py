@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.hashing import hash_order, hash_uniform
-from cohortlab.operators.neighbors import nearest_neighbors
+from cohortlab.operators.neighbors import approximate_nearest_neighbors, nearest_neighbors
 from cohortlab.operators.ranking import rank_within
 
 CATEGORICAL_FEATURES = ("gender", "ethnicity", "admission_type", "insurance")
@@ -162,13 +162,15 @@ class NoDonors(ValueError):
 
 
 def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols: Sequence[str] | None = None,
-               k: int = 5, block_rows: int = 4096) -> DataFrame:
+               k: int = 5, block_rows: int = 4096, hash_cols: Sequence[str] | None = None) -> DataFrame:
     """Fill missing cells with the mean of the ``k`` nearest donors that have the cell.
 
     Donors are chosen per missing column among rows where that column is present,
     using the NaN-aware distance over all ``feature_cols`` (original values only).
     A cell with no donor at a defined distance takes the column mean.  Present values
-    are unchanged; all columns of ``df`` are kept.
+    are unchanged; all columns of ``df`` are kept.  With ``hash_cols`` (complete columns
+    on comparable scales) donors are searched among rows sharing a random-projection
+    bucket, with the exact search for queries that find fewer than ``k`` donors there.
     """
     feats = list(feature_cols)
     targets = list(impute_cols) if impute_cols is not None else feats
@@ -177,7 +179,7 @@ def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols
         if means[f"m{i}"] is None:
             raise NoDonors(f"column {c} has no observed value to impute from")
     flagged = df.select(
-        key, *feats,
+        key, *feats, *[c for c in (hash_cols or []) if c not in feats],
         *[F.col(c).isNull().alias(f"_want{i}") for i, c in enumerate(targets)],
         *[F.col(c).isNotNull().alias(f"_valid{i}") for i, c in enumerate(targets)],
     )
@@ -185,12 +187,14 @@ def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols
     for i in range(len(targets)):
         any_missing = F.col(f"_want{i}") if any_missing is None else (any_missing | F.col(f"_want{i}"))
     queries = flagged.filter(any_missing)
-    nn = nearest_neighbors(
-        queries, flagged, key, feats, k,
-        want_cols=[f"_want{i}" for i in range(len(targets))],
-        valid_cols=[f"_valid{i}" for i in range(len(targets))],
-        block_rows=block_rows,
-    )
+    wants = [f"_want{i}" for i in range(len(targets))]
+    valids = [f"_valid{i}" for i in range(len(targets))]
+    if hash_cols:
+        nn = approximate_nearest_neighbors(queries, flagged, key, feats, list(hash_cols), k, wants, valids,
+                                           block_rows=block_rows)
+    else:
+        nn = nearest_neighbors(queries, flagged, key, feats, k, want_cols=wants, valid_cols=valids,
+                               block_rows=block_rows)
     donor_values = df.select(
         F.col(key).cast("bigint").alias("cand_id"),
         F.array(*[F.col(c).cast("double") for c in targets]).alias("_vals"),

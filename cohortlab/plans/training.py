@@ -153,6 +153,23 @@ def knn_impute(spark: SparkSession, source_dir: str) -> DataFrame:
     return FeatureModels(spark, source_dir).imputed.select(KEY, "weight_kg", "gcs_first")
 
 
+def knn_impute_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight and coma score filled from five similar stays found through hashed buckets.
+
+    Donor candidates are the stays sharing a random-projection bucket (over the complete
+    features, in the units of the distance) with the stay; a stay that finds fewer than
+    five donors there is searched exactly.  For feature tables too large for an
+    all-pairs search.
+    """
+    encoded, cols = FeatureModels(spark, source_dir).encoded
+    gaps = columns_with_nulls(encoded, cols)
+    if not gaps:
+        return encoded.select(KEY, "weight_kg", "gcs_first")
+    complete = [c for c in cols if c not in gaps]
+    filled = prep.knn_impute(encoded, KEY, cols, gaps, k=5, hash_cols=complete)
+    return filled.select(KEY, "weight_kg", "gcs_first")
+
+
 def smote_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training rows plus synthetic minority rows, shown on the seven numeric features."""
     sets = prepare(feature_table(spark, source_dir))

@@ -218,3 +218,20 @@ def test_lasso_path_matches_coordinate_descent_on_rows(spark):
 def test_reloaded_forest_scores_identically(spark, sf01):
     out = jobs.persist_forest_model(spark, sf01).toPandas()
     assert len(out) > 0 and out.same_as_fitted.all()
+
+
+def test_approximate_imputation_fills_every_gap(spark, sf01):
+    exact = {r.icustay_id: r for r in jobs.knn_impute(spark, sf01).collect()}
+    approx = {r.icustay_id: r for r in jobs.knn_impute_approx(spark, sf01).collect()}
+    raw = {r.icustay_id: r for r in feature_table(spark, sf01).select("icustay_id", "weight_kg", "gcs_first").collect()}
+    assert set(approx) == set(raw)
+    same = total = 0
+    for k, r in raw.items():
+        for c in ("weight_kg", "gcs_first"):
+            assert getattr(approx[k], c) is not None
+            if getattr(r, c) is not None:
+                assert getattr(approx[k], c) == getattr(r, c)
+            else:
+                total += 1
+                same += getattr(approx[k], c) == pytest.approx(getattr(exact[k], c))
+    assert total == 0 or same / total >= 0.8
