@@ -17,13 +17,8 @@ table file of that folder to completion and return the resulting table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlab.functions.clinical import not_flagged
 from cohortlab.operators.cohort import ADMISSION_KEYS
@@ -167,62 +162,33 @@ def stream_creatinine_aki_flags(spark: SparkSession, source_dir: str, out_dir: s
 
 # ---------------------------------------------------------------- de-duplicated chart table
 
-_SIGNATURE_COLUMNS = [c for c in MEASUREMENT_COLUMNS]
-
-
-def _canonical(v) -> str:
-    """One spelling per value, whether pandas delivered a column as int, float or object."""
-    if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
-        return "\u0000"
-    if isinstance(v, (int, float, np.integer, np.floating)) and not isinstance(v, bool):
-        return repr(float(v))
-    if isinstance(v, (pd.Timestamp, np.datetime64)):
-        return pd.Timestamp(v).isoformat()
-    return repr(v)
-
-
-def _signatures(rows: pd.DataFrame) -> pd.Series:
-    """Exact text signature of the measurement columns (NULL kept distinct from any value)."""
-    parts = [rows[c].map(_canonical) for c in _SIGNATURE_COLUMNS]
-    sig = parts[0]
-    for p in parts[1:]:
-        sig = sig + "\u001f" + p
-    return sig
-
-
-def _first_copies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (stay, item, day): emit the smallest-row_id copy of each measurement not seen before."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    seen = set(state.get[0]) if state.exists else set()
-    rows["_sig"] = _signatures(rows)
-    rows = rows.sort_values("row_id", kind="stable").drop_duplicates("_sig", keep="first")
-    fresh = rows[~rows["_sig"].isin(seen)]
-    if len(fresh):
-        state.update((sorted(seen | set(fresh["_sig"])),))
-        yield fresh.drop(columns=["_sig", "_day"])
-
-
 def run_chartevents_dedup(spark: SparkSession, folder: str, file_filter: str | None, out: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each charted measurement once, whatever its lateness or number of copies.
 
-    State is kept per (stay, item, chart day): the set of measurement signatures already
-    written.  Within a micro-batch the copy with the smallest ``row_id`` is written; a copy
-    arriving in a later batch is recognised and dropped.
+    A streaming aggregate keyed by the measurement columns keeps, in Spark's state store,
+    the smallest ``row_id`` and the micro-batch times the measurement was first and last
+    seen.  In update mode a batch emits the measurements it touched; those first seen in
+    this batch (first = last) are appended with the smallest ``row_id`` of the batch, and
+    copies arriving in later batches only update state.  The batch time is recorded in
+    the offset log, so a replayed batch appends exactly the same rows.
     """
     events = stream_source(spark, folder, "chartevents", file_filter, max_files_per_trigger)
     schema = SCHEMAS["chartevents"]
-    keyed = events.withColumn("_day", F.to_date("charttime"))
-    firsts = keyed.groupBy("icustay_id", "itemid", "_day").applyInPandasWithState(
-        _first_copies, schema, "seen array<string>", "append", GroupStateTimeout.NoTimeout
+    stamped = events.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*MEASUREMENT_COLUMNS).agg(
+        F.min("row_id").alias("row_id"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
     )
     target = f"{out}/chartevents_clean"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.filter(F.col("_first_seen") == F.col("_last_seen")).select(*schema.fieldNames())
         # One folder per batch: a replayed batch rewrites only its own folder.
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id:020d}")
+        fresh.write.mode("overwrite").parquet(f"{target}/batch={batch_id:020d}")
 
-    _run(firsts.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoint")
+    _run(seen.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
     try:
         return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
     except Exception:
