@@ -29,7 +29,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_CHUNK = 512
+# Upper bound on the cells of one query-chunk x candidate-block distance matrix
+# (4 million doubles = 32 MB per working array).
+MATRIX_CELLS = 4_000_000
 
 
 def _nan_euclidean_topk(q: pd.DataFrame, c: pd.DataFrame, p: int, n_targets: int, k: int,
@@ -49,8 +51,9 @@ def _nan_euclidean_topk(q: pd.DataFrame, c: pd.DataFrame, p: int, n_targets: int
     cid, cx0, cpresent = cid[order], cx0[order], cpresent[order]
     cvalid = [v[order] for v in cvalid]
     out = []
-    for start in range(0, len(q), QUERY_CHUNK):
-        qq = q.iloc[start:start + QUERY_CHUNK]
+    chunk = max(1, MATRIX_CELLS // max(len(cid), 1))
+    for start in range(0, len(q), chunk):
+        qq = q.iloc[start:start + chunk]
         qx = qq[fcols].to_numpy(dtype="float64")
         qid = qq["id"].to_numpy(dtype="int64")
         qpresent = ~np.isnan(qx)
@@ -88,7 +91,7 @@ def _nan_euclidean_topk(q: pd.DataFrame, c: pd.DataFrame, p: int, n_targets: int
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
                       feature_cols: Sequence[str], k: int,
                       want_cols: Sequence[str] | None = None, valid_cols: Sequence[str] | None = None,
-                      exclude_self: bool = False, block_rows: int = 4096,
+                      exclude_self: bool = False, block_rows: int = 16384,
                       group_col: str | None = None) -> DataFrame:
     """The ``k`` nearest candidates per query and target, exactly.
 
@@ -178,7 +181,7 @@ def approximate_nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_
                                   feature_cols: Sequence[str], hash_cols: Sequence[str], k: int,
                                   want_cols: Sequence[str] | None = None, valid_cols: Sequence[str] | None = None,
                                   tables: int = 8, width_factor: float = 1.0, seed: int = 42,
-                                  block_rows: int = 4096) -> DataFrame:
+                                  block_rows: int = 16384) -> DataFrame:
     """Neighbours searched among rows sharing a hash bucket, exact search for the rest.
 
     Candidates are the rows that share at least one random-projection bucket with the

@@ -162,7 +162,7 @@ class NoDonors(ValueError):
 
 
 def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols: Sequence[str] | None = None,
-               k: int = 5, block_rows: int = 4096, hash_cols: Sequence[str] | None = None) -> DataFrame:
+               k: int = 5, block_rows: int = 16384, hash_cols: Sequence[str] | None = None) -> DataFrame:
     """Fill missing cells with the mean of the ``k`` nearest donors that have the cell.
 
     Donors are chosen per missing column among rows where that column is present,
@@ -220,7 +220,7 @@ class TooFewMinorityRows(ValueError):
 
 
 def smote(train: DataFrame, key: str, label: str, feature_cols: Sequence[str], k: int = 5,
-          seed: int = 42, block_rows: int = 4096, draw_col: str | None = None) -> DataFrame:
+          seed: int = 42, block_rows: int = 16384, draw_col: str | None = None) -> DataFrame:
     """Append synthetic minority rows until the classes are balanced.
 
     Adds ``n_major - n_minor`` rows (``kind = 'synthetic'``).  Each has a minority

@@ -21,6 +21,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.session import checkpoint
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -44,7 +46,7 @@ def running_totals(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable
         "*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_rt_v{i}") for i, v in enumerate(values.values())]
     )
     ranged = staged.repartitionByRange(nb, *[F.col(c) for c in part_cols], *order_cols)
-    ranged = ranged.withColumn("_rt_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpoint(ranged.withColumn("_rt_bucket", F.spark_partition_id()))
 
     totals = ranged.groupBy("_rt_bucket", *part_cols).agg(
         *[F.sum(f"_rt_v{i}").alias(f"_rt_t{i}") for i in range(len(names))]

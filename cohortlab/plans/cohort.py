@@ -197,3 +197,23 @@ def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """First five feature rows by subject, then stay."""
     return preview(feature_table(spark, source_dir), ["subject_id", "icustay_id"], 5).select(*FEATURE_COLUMNS)
+
+
+# Categorical columns of the feature table used for subgroup reports.
+SUBGROUP_COLUMNS = ("gender", "ethnicity", "admission_type", "insurance")
+
+
+def subgroup_rates(features: DataFrame, columns=SUBGROUP_COLUMNS, label: str = "aki_flag") -> DataFrame:
+    """Rows, positives and positive rate per (column, level); a NULL level is its own group."""
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns]
+    long = features.select(label, F.inline(F.array(*structs)))
+    return long.groupBy("column_name", "level").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(label).cast("bigint").alias("n_aki"),
+        F.avg(F.col(label).cast("double")).alias("aki_rate"),
+    )
+
+
+def aki_rate_by_subgroup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AKI rate with counts by gender, ethnicity, admission type and insurance."""
+    return subgroup_rates(feature_table(spark, source_dir))

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.events import MEASUREMENT_COLUMNS, dedupe_measurements
-from cohortlab.session import new_run_dir
+from cohortlab.session import checkpoint, new_run_dir
 from cohortlab.sources.tables import SCHEMAS, SourceTables
 
 
 def _write_clean_and_quarantine(flagged: DataFrame, columns: list[str], out: str) -> DataFrame:
-    flagged = flagged.checkpoint(eager=True)
+    flagged = checkpoint(flagged)
     spark = flagged.sparkSession
     clean = flagged.filter(F.col("reason").isNull()).select(*columns)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

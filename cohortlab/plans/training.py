@@ -25,7 +25,7 @@ from cohortlab.operators import models as mdl
 from cohortlab.operators import prepare as prep
 from cohortlab.operators.ranking import rank_within
 from cohortlab.plans.cohort import feature_table
-from cohortlab.session import new_run_dir
+from cohortlab.session import checkpoint, new_run_dir
 from cohortlab.sources.tables import SourceTables
 
 KEY, LABEL = "icustay_id", "aki_flag"
@@ -52,7 +52,7 @@ def impute(encoded: DataFrame, feature_cols: list[str], donors: DataFrame | None
     targets = columns_with_nulls(encoded, feature_cols)
     if not targets:
         return encoded
-    return prep.knn_impute(encoded, KEY, feature_cols, targets, k=5).checkpoint(eager=True)
+    return checkpoint(prep.knn_impute(encoded, KEY, feature_cols, targets, k=5))
 
 
 @dataclass
@@ -70,7 +70,7 @@ class PreparedSets:
 def prepare(features: DataFrame, test_size: float = 0.2, seed: int = SEED, fit_on: str = "all") -> PreparedSets:
     """Encode, impute, scale, split and oversample (see the module notes on ``fit_on``)."""
     encoded, feature_cols = encode(features)
-    split = prep.stratified_split(encoded.select(KEY, LABEL), KEY, LABEL, test_size, seed).checkpoint(eager=True)
+    split = checkpoint(prep.stratified_split(encoded.select(KEY, LABEL), KEY, LABEL, test_size, seed))
     if fit_on == "train":
         train_keys = split.filter(F.col("split") == "train").select(KEY)
         fit_rows = encoded.join(train_keys, KEY, "left_semi")
@@ -85,7 +85,7 @@ def prepare(features: DataFrame, test_size: float = 0.2, seed: int = SEED, fit_o
     train = labelled.filter(F.col("split") == "train").drop("split")
     test = labelled.filter(F.col("split") == "test").drop("split")
     oversampled = prep.smote(train, KEY, LABEL, feature_cols, k=5, seed=seed, draw_col="draw")
-    oversampled = rank_within(oversampled, [], ["kind", KEY, "draw"], "row_id").checkpoint(eager=True)
+    oversampled = checkpoint(rank_within(oversampled, [], ["kind", KEY, "draw"], "row_id"))
     return PreparedSets(feature_cols, imputed, scaled, split, oversampled, test)
 
 
@@ -98,7 +98,7 @@ class FeatureModels:
 
     @cached_property
     def features(self) -> DataFrame:
-        return feature_table(self.spark, self.source_dir).checkpoint(eager=True)
+        return checkpoint(feature_table(self.spark, self.source_dir))
 
     @cached_property
     def encoded(self) -> tuple[DataFrame, list[str]]:
@@ -218,6 +218,17 @@ def random_forest_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return mdl.score_model(model, test, KEY, LABEL, "Random Forest").select(KEY, "label", "score", "prediction")
 
 
+def forest_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the class-weighted forest (sums to 1)."""
+    train, _ = FeatureModels(spark, source_dir).held_out()
+    weighted = prep.with_class_weights(train, LABEL, "weight")
+    cols = list(prep.NUMERIC_FEATURES)
+    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED)
+    importances = model.stages[-1].featureImportances.toArray()
+    return spark.createDataFrame([(c, float(v)) for c, v in zip(cols, importances)],
+                                 "feature string, importance double")
+
+
 def logit_significance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficient, standard error, z and p-value of age, weight, GCS and baseline creatinine."""
     cols = ["age", "weight_kg", "gcs_first", "creatinine_baseline"]

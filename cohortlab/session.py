@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "cohortlab.work.dir"
 
@@ -75,3 +75,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-before-used folder for one run of ``job``."""
     return f"{work_root(spark)}/cohortlab-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the session's checkpoint folder.
+
+    Cuts the lineage so later steps (and recomputed tasks after a lost executor) start
+    from the written files; the folder comes from ``spark.checkpoint.dir``.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

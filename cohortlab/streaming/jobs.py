@@ -33,7 +33,7 @@ from cohortlab.operators.events import (
 )
 from cohortlab.operators.features import LAB_FEATURE_COLUMNS, label_creatinine
 from cohortlab.plans.cohort import FeaturePipeline
-from cohortlab.session import new_run_dir
+from cohortlab.session import checkpoint, new_run_dir
 from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.tables import SCHEMAS
 
@@ -156,7 +156,7 @@ def run_creatinine_aki_flags(spark: SparkSession, folder: str, file_filter: str
 def stream_creatinine_aki_flags(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """AKI labels for the DKA cohort maintained while lab results stream in."""
     out = _out(spark, "stream-aki", out_dir)
-    cohort = FeaturePipeline.from_dir(spark, source_dir).cohort.checkpoint(eager=True)
+    cohort = checkpoint(FeaturePipeline.from_dir(spark, source_dir).cohort)
     return run_creatinine_aki_flags(spark, source_dir, "labevents.parquet", cohort, out)
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("gcs_component_score", event_jobs.gcs_component_score, sql.GCS_COMPONENTS_SQL),
     ("first_value_per_stay_item", event_jobs.first_value_per_stay_item, sql.FIRST_VALUE_PER_STAY_ITEM_SQL),
     ("item_value_profile", event_jobs.item_value_profile, sql.ITEM_VALUE_PROFILE_SQL),
+    ("aki_rate_by_subgroup", jobs.aki_rate_by_subgroup, sql.AKI_RATE_BY_SUBGROUP_SQL),
 ]
 
 

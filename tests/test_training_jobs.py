@@ -235,3 +235,10 @@ def test_approximate_imputation_fills_every_gap(spark, sf01):
                 total += 1
                 same += getattr(approx[k], c) == pytest.approx(getattr(exact[k], c))
     assert total == 0 or same / total >= 0.8
+
+
+def test_forest_importances_form_a_distribution(spark, sf01):
+    rows = jobs.forest_feature_importance(spark, sf01).collect()
+    assert [r.feature for r in rows] == list(prep.NUMERIC_FEATURES)
+    assert all(r.importance >= 0 for r in rows)
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
