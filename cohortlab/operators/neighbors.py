@@ -99,7 +99,7 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
     rows per (query, target).  ``want_cols`` / ``valid_cols`` are boolean columns, one
     per target; without them there is a single target 0 that every row wants and serves.
     With ``group_col`` only rows of the same group are compared (a query may sit in
-    several groups); blocks are then sized by the largest group.
+    several groups); each group gets its own number of blocks.
     """
     p = len(feature_cols)
     n_targets = len(want_cols) if want_cols else 1
@@ -113,16 +113,23 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
     c = candidates.select(F.col(id_col).cast("bigint").alias("id"), *grp, *feats, *valids)
 
     if group_col:
-        nq_rows = q.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
-        nc_rows = c.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
+        # Block counts per group: a hot group is split into many blocks while small
+        # groups stay one block, so only the hot group's rows are replicated.
+        def blocks(df: DataFrame, name: str) -> DataFrame:
+            n = F.ceil(F.count(F.lit(1)) / F.lit(float(block_rows))).cast("int")
+            return df.groupBy("grp").agg(F.greatest(n, F.lit(1)).alias(name))
+
+        sizes = blocks(q, "nbq").join(blocks(c, "nbc"), "grp", "inner")
+        q = q.join(sizes, "grp", "inner")
+        c = c.join(sizes, "grp", "inner")
+        nbq, nbc = F.col("nbq"), F.col("nbc")
     else:
-        nq_rows, nc_rows = q.count(), c.count()
-    nbq = max(1, math.ceil(nq_rows / block_rows))
-    nbc = max(1, math.ceil(nc_rows / block_rows))
-    qb = F.pmod(F.xxhash64("id"), F.lit(nbq)).cast("int")
-    cb = F.pmod(F.xxhash64(F.lit("candidate"), "id"), F.lit(nbc)).cast("int")
-    q = q.withColumn("qb", qb).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(nbc - 1))))
-    c = c.withColumn("cb", cb).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nbq - 1))))
+        nbq = F.lit(max(1, math.ceil(q.count() / block_rows)))
+        nbc = F.lit(max(1, math.ceil(c.count() / block_rows)))
+    qb = F.pmod(F.xxhash64("id"), nbq).cast("int")
+    cb = F.pmod(F.xxhash64(F.lit("candidate"), "id"), nbc).cast("int")
+    q = q.withColumn("qb", qb).withColumn("cb", F.explode(F.sequence(F.lit(0), nbc - 1))).drop("nbq", "nbc")
+    c = c.withColumn("cb", cb).withColumn("qb", F.explode(F.sequence(F.lit(0), nbq - 1))).drop("nbq", "nbc")
 
     def pair_topk(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         return _nan_euclidean_topk(qdf, cdf, p, n_targets, k, exclude_self)

@@ -242,3 +242,20 @@ def test_forest_importances_form_a_distribution(spark, sf01):
     assert [r.feature for r in rows] == list(prep.NUMERIC_FEATURES)
     assert all(r.importance >= 0 for r in rows)
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+def test_grouped_search_with_a_hot_group_equals_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(260, 3)).round(2)
+    groups = ["hot" if i < 200 else f"g{i % 6}" for i in range(260)]
+    rows = [(i, groups[i], *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "id long, grp string, a double, b double, c double")
+    nn = nearest_neighbors(df, df, "id", ["a", "b", "c"], 2, exclude_self=True, block_rows=30, group_col="grp")
+    got = {}
+    for r in nn.collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.cand_id))
+    for i in range(0, 260, 13):
+        mates = [m for m in range(260) if groups[m] == groups[i] and m != i]
+        d = {m: math.sqrt(((pts[m] - pts[i]) ** 2).sum()) for m in mates}
+        expected = sorted(mates, key=lambda m: (d[m], m))[:2]
+        assert [c for _, c in sorted(got.get(i, []))] == expected
