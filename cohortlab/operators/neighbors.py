@@ -124,8 +124,10 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, id_col: str,
         c = c.join(sizes, "grp", "inner")
         nbq, nbc = F.col("nbq"), F.col("nbc")
     else:
-        nbq = F.lit(max(1, math.ceil(q.count() / block_rows)))
-        nbc = F.lit(max(1, math.ceil(c.count() / block_rows)))
+        sides = q.select(F.lit("q").alias("side")).unionByName(c.select(F.lit("c").alias("side")))
+        n = {r.side: r["count"] for r in sides.groupBy("side").count().collect()}
+        nbq = F.lit(max(1, math.ceil(n.get("q", 0) / block_rows)))
+        nbc = F.lit(max(1, math.ceil(n.get("c", 0) / block_rows)))
     qb = F.pmod(F.xxhash64("id"), nbq).cast("int")
     cb = F.pmod(F.xxhash64(F.lit("candidate"), "id"), nbc).cast("int")
     q = q.withColumn("qb", qb).withColumn("cb", F.explode(F.sequence(F.lit(0), nbc - 1))).drop("nbq", "nbc")
