@@ -25,6 +25,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] (default: from spark-submit)")
     args = parser.parse_args(argv)
 
+    from pyspark.sql import SparkSession
+
+    joined = SparkSession.getActiveSession()
     spark = build_session("cohortlab-" + args.command, master=args.master)
     if args.command == "features":
         from cohortlab.plans.cohort import final_feature_table
@@ -54,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         out = args.out.rstrip("/")
         print(f"clean chart rows: {ingest_chartevents(spark, args.source, out + '/chartevents').count()}")
         print(f"clean lab rows: {ingest_labevents(spark, args.source, out + '/labevents').count()}")
-    spark.stop()
+    if joined is None:
+        spark.stop()
     return 0
 
 
