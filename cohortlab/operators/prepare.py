@@ -162,7 +162,8 @@ class NoDonors(ValueError):
 
 
 def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols: Sequence[str] | None = None,
-               k: int = 5, block_rows: int = 16384, hash_cols: Sequence[str] | None = None) -> DataFrame:
+               k: int = 5, block_rows: int = 16384, hash_cols: Sequence[str] | None = None,
+               donor_keys: DataFrame | None = None) -> DataFrame:
     """Fill missing cells with the mean of the ``k`` nearest donors that have the cell.
 
     Donors are chosen per missing column among rows where that column is present,
@@ -171,10 +172,12 @@ def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols
     are unchanged; all columns of ``df`` are kept.  With ``hash_cols`` (complete columns
     on comparable scales) donors are searched among rows sharing a random-projection
     bucket, with the exact search for queries that find fewer than ``k`` donors there.
+    ``donor_keys`` (one column named ``key``) limits donors and fallback means to those rows.
     """
     feats = list(feature_cols)
     targets = list(impute_cols) if impute_cols is not None else feats
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(targets)]).first()
+    donors_df = df if donor_keys is None else df.join(donor_keys.select(key).distinct(), key, "left_semi")
+    means = donors_df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(targets)]).first()
     for i, c in enumerate(targets):
         if means[f"m{i}"] is None:
             raise NoDonors(f"column {c} has no observed value to impute from")
@@ -187,13 +190,14 @@ def knn_impute(df: DataFrame, key: str, feature_cols: Sequence[str], impute_cols
     for i in range(len(targets)):
         any_missing = F.col(f"_want{i}") if any_missing is None else (any_missing | F.col(f"_want{i}"))
     queries = flagged.filter(any_missing)
+    candidates = flagged if donor_keys is None else flagged.join(donor_keys.select(key).distinct(), key, "left_semi")
     wants = [f"_want{i}" for i in range(len(targets))]
     valids = [f"_valid{i}" for i in range(len(targets))]
     if hash_cols:
-        nn = approximate_nearest_neighbors(queries, flagged, key, feats, list(hash_cols), k, wants, valids,
+        nn = approximate_nearest_neighbors(queries, candidates, key, feats, list(hash_cols), k, wants, valids,
                                            block_rows=block_rows)
     else:
-        nn = nearest_neighbors(queries, flagged, key, feats, k, want_cols=wants, valid_cols=valids,
+        nn = nearest_neighbors(queries, candidates, key, feats, k, want_cols=wants, valid_cols=valids,
                                block_rows=block_rows)
     donor_values = df.select(
         F.col(key).cast("bigint").alias("cand_id"),

@@ -30,7 +30,6 @@ from cohortlab.sources.tables import SourceTables
 
 KEY, LABEL = "icustay_id", "aki_flag"
 SEED = 42
-MODEL_NAMES = ("Random Forest", "Logistic Regression", "KNN")
 
 
 def encode(features: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -47,12 +46,16 @@ def columns_with_nulls(df: DataFrame, cols: list[str]) -> list[str]:
     return [c for i, c in enumerate(cols) if row[f"m{i}"] > 0]
 
 
-def impute(encoded: DataFrame, feature_cols: list[str], donors: DataFrame | None = None) -> DataFrame:
-    """KNN-impute every feature column that has gaps; the result is checkpointed."""
+def impute(encoded: DataFrame, feature_cols: list[str], donor_keys: DataFrame | None = None) -> DataFrame:
+    """KNN-impute every feature column that has gaps; the result is checkpointed.
+
+    ``donor_keys`` (a one-column frame of keys) limits the donors and fallback means to
+    those rows, e.g. the training rows.
+    """
     targets = columns_with_nulls(encoded, feature_cols)
     if not targets:
         return encoded
-    return checkpoint(prep.knn_impute(encoded, KEY, feature_cols, targets, k=5))
+    return checkpoint(prep.knn_impute(encoded, KEY, feature_cols, targets, k=5, donor_keys=donor_keys))
 
 
 @dataclass
@@ -72,13 +75,14 @@ def prepare(features: DataFrame, test_size: float = 0.2, seed: int = SEED, fit_o
     encoded, feature_cols = encode(features)
     split = checkpoint(prep.stratified_split(encoded.select(KEY, LABEL), KEY, LABEL, test_size, seed))
     if fit_on == "train":
-        train_keys = split.filter(F.col("split") == "train").select(KEY)
-        fit_rows = encoded.join(train_keys, KEY, "left_semi")
+        donor_keys = split.filter(F.col("split") == "train").select(KEY)
+        fit_rows = encoded.join(donor_keys, KEY, "left_semi")
     elif fit_on == "all":
+        donor_keys = None
         fit_rows = encoded
     else:
         raise ValueError("fit_on must be 'all' or 'train'")
-    imputed = impute(encoded, feature_cols)
+    imputed = impute(encoded, feature_cols, donor_keys)
     stats = prep.fit_standardizer(imputed.join(fit_rows.select(KEY), KEY, "left_semi"), feature_cols)
     scaled = prep.apply_standardizer(imputed, stats)
     labelled = scaled.join(split.select(KEY, "split"), KEY, "inner")

@@ -66,10 +66,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# The six raw tables the cohort and feature jobs read.
-CLINICAL_SOURCES = ("patients", "admissions", "icustays", "diagnoses_icd", "labevents", "chartevents")
-
-
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 

@@ -259,3 +259,11 @@ def test_grouped_search_with_a_hot_group_equals_brute_force(spark):
         d = {m: math.sqrt(((pts[m] - pts[i]) ** 2).sum()) for m in mates}
         expected = sorted(mates, key=lambda m: (d[m], m))[:2]
         assert [c for _, c in sorted(got.get(i, []))] == expected
+
+
+def test_imputation_can_be_limited_to_training_donors(spark):
+    rows = [(1, 0.0, 10.0), (2, 1.0, 20.0), (3, 9.0, 90.0), (4, 2.0, None)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    donors = spark.createDataFrame([(3,), (4,)], "id long")
+    out = {r.id: r.y for r in prep.knn_impute(df, "id", ["x", "y"], k=2, donor_keys=donors).collect()}
+    assert out[4] == 90.0
