@@ -30,16 +30,13 @@ class KeyedTable:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def versions(self) -> list[int]:
-        """Committed snapshot numbers, ascending."""
+        """Committed snapshot numbers, ascending (one listing call)."""
         fs, path = self._fs()
-        if not fs.exists(path):
+        jvm = self.spark.sparkContext._jvm
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/{_COMMITTED}"))
+        if found is None:
             return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/" + _COMMITTED)):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(int(st.getPath().getParent().getName()[2:]) for st in found)
 
     def snapshot(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v={version:020d}")
@@ -54,13 +51,22 @@ class KeyedTable:
         """Write snapshot ``batch_id`` = previous snapshot minus changed/deleted keys, plus upserts."""
         previous = [v for v in self.versions() if v < batch_id]
         new = upserts
+        out_parts = None
         if previous:
+            fs, _ = self._fs()
+            jvm = self.spark.sparkContext._jvm
+            prev_path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={previous[-1]:020d}")
+            # About one output file per 128 MB of the previous snapshot, at least one.
+            out_parts = 1 + fs.getContentSummary(prev_path).getLength() // (128 * 1024 * 1024)
             base = self.snapshot(previous[-1])
-            base = base.join(upserts.select(*self.key), self.key, "left_anti")
+            changed = upserts.select(*self.key)
             if delete_keys is not None:
-                base = base.join(delete_keys.select(*self.key), self.key, "left_anti")
+                changed = changed.unionByName(delete_keys.select(*self.key))
+            base = base.join(changed, self.key, "left_anti")
             new = base.select(*upserts.columns).unionByName(upserts)
         target = f"{self.root}/v={batch_id:020d}"
+        if out_parts is not None:
+            new = new.coalesce(int(out_parts))
         new.write.mode("overwrite").parquet(target)
         fs, _ = self._fs()
         jvm = self.spark.sparkContext._jvm
