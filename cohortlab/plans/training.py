@@ -280,7 +280,8 @@ def train_classifiers(features: DataFrame, out_dir: str, seed: int = SEED) -> Tr
     forest = mdl.fit_random_forest(train, selected, LABEL, "weight", trees=100, seed=seed)
     forest_path = f"{out_dir}/models/random_forest"
     forest.write().overwrite().save(forest_path)
-    logit = mdl.fit_logistic_regression(train, selected, LABEL, "weight", c=1.0)
+    # Scores only need a converged model, not coefficients to ten digits.
+    logit = mdl.fit_logistic_regression(train, selected, LABEL, "weight", c=1.0, tol=1e-6)
     test = sets.test
     scored = (
         mdl.score_model(forest, test, KEY, LABEL, "Random Forest")
