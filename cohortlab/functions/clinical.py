@@ -18,12 +18,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hours_since(ts: str | Column, anchor: str | Column) -> Column:
+def hours_since(ts: str | Column, anchor: str | Column, boundaries: bool = False) -> Column:
     """Signed whole hours from ``anchor`` to ``ts``, truncated toward zero.
 
     -419 minutes gives -6 and 2940 minutes gives 49, so a window ``-6 <= h <= 48``
-    admits elapsed times strictly between -7 h and 49 h.
+    admits elapsed times strictly between -7 h and 49 h.  With ``boundaries=True`` the
+    count is of clock-hour boundaries crossed instead (both times truncated to the hour
+    first), as some warehouses compute it for date-time values.
     """
+    if boundaries:
+        return F.timestamp_diff("HOUR", F.date_trunc("hour", _col(anchor)), F.date_trunc("hour", _col(ts)))
     return F.timestamp_diff("HOUR", _col(anchor), _col(ts))
 
 
@@ -42,14 +46,18 @@ def safe_ratio(peak: str | Column, base: str | Column, digits: int = 4) -> Colum
 
 
 def windowed_label(peak: str | Column, base: str | Column,
-                   rise: float = AKI_RISE, ratio: float = AKI_RATIO) -> Column:
+                   rise: float = AKI_RISE, ratio: float = AKI_RATIO, round_to: int | None = None) -> Column:
     """1 when the unrounded rise reaches ``rise`` or the ratio reaches ``ratio``, else 0.
 
     The comparison is in binary doubles, so 1.2 - 0.9 (= 0.29999999999999993) does not
-    reach 0.3.  NULL comparisons count as false.
+    reach 0.3.  With ``round_to`` the rounded rise and ratio are compared instead, which
+    is what a decimal computation would give.  NULL comparisons count as false.
     """
     p, b = _col(peak), _col(base)
-    fired = ((p - b) >= F.lit(float(rise))) | (F.try_divide(p, b) >= F.lit(float(ratio)))
+    diff, quot = p - b, F.try_divide(p, b)
+    if round_to is not None:
+        diff, quot = F.round(diff, round_to), F.round(quot, round_to)
+    fired = (diff >= F.lit(float(rise))) | (quot >= F.lit(float(ratio)))
     return F.coalesce(fired, F.lit(False)).cast("int")
 
 

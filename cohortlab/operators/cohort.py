@@ -62,16 +62,24 @@ def first_stay(stays: DataFrame, by: tuple[str, ...] = ADMISSION_KEYS,
 
 def build_cohort(diagnoses: DataFrame, stays: DataFrame,
                  include: Iterable[str] = DKA_CODES,
-                 exclude: Iterable[str] = CKD5_CODES) -> DataFrame:
+                 exclude: Iterable[str] = CKD5_CODES,
+                 keep_duplicates: bool = False) -> DataFrame:
     """First ICU stay of every admission coded with ``include`` and not with ``exclude``.
 
     One row per qualifying admission that has a stay, with columns
-    ``subject_id, hadm_id, icustay_id, intime, outtime``.
+    ``subject_id, hadm_id, icustay_id, intime, outtime``.  ``keep_duplicates=True``
+    reproduces the original scripts' fan-out instead: one row per distinct matching
+    inclusion code of the admission.
     """
+    include = list(include)
     candidates = stays.select(*COHORT_COLUMNS)
     candidates = include_by_diagnosis(candidates, diagnoses, include)
     candidates = exclude_by_diagnosis(candidates, diagnoses, exclude)
-    return first_stay(candidates).select(*COHORT_COLUMNS)
+    cohort = first_stay(candidates).select(*COHORT_COLUMNS)
+    if keep_duplicates:
+        codes = filter_codes(diagnoses, "icd9_code", include).select(*ADMISSION_KEYS, "icd9_code").distinct()
+        cohort = cohort.join(codes, list(ADMISSION_KEYS), "inner").select(*COHORT_COLUMNS)
+    return cohort
 
 
 def filter_min_stay(cohort: DataFrame, hours: int = 24) -> DataFrame:

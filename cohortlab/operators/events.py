@@ -68,7 +68,7 @@ def valid_chart_values(chartevents: DataFrame, items: Iterable[int] | None = Non
 
 def align_events(events: DataFrame, cohort: DataFrame, keys: Iterable[str],
                  anchor: str = "intime", time_col: str = "charttime",
-                 offset_col: str = "h", carry: Iterable[str] = ()) -> DataFrame:
+                 offset_col: str = "h", carry: Iterable[str] = (), boundaries: bool = False) -> DataFrame:
     """Attach the cohort anchor to each event and its signed whole-hour offset.
 
     An inner equi-join on ``keys``; events with NULL keys never match.  Together with a
@@ -77,7 +77,7 @@ def align_events(events: DataFrame, cohort: DataFrame, keys: Iterable[str],
     keys = list(keys)
     anchors = cohort.select(*keys, anchor, *carry)
     joined = events.join(anchors, keys, "inner")
-    return joined.withColumn(offset_col, hours_since(time_col, anchor))
+    return joined.withColumn(offset_col, hours_since(time_col, anchor, boundaries))
 
 
 def in_window(offset: str | Column, lo: int, hi: int) -> Column:

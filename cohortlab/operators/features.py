@@ -40,18 +40,19 @@ FEATURE_COLUMNS = (
 ADULT_AGE = (18, 90)
 
 
-def label_creatinine(extremes: DataFrame) -> DataFrame:
-    """Rise, ratio (both rounded to 4 dp) and the AKI flag from the unrounded values."""
+def label_creatinine(extremes: DataFrame, round_to: int | None = None) -> DataFrame:
+    """Rise, ratio (both rounded to 4 dp) and the AKI flag (unrounded unless ``round_to``)."""
     peak, base = F.col("creatinine_max_7d"), F.col("creatinine_baseline")
     return extremes.select(
         "subject_id", "hadm_id", "creatinine_baseline", "creatinine_max_7d",
         absolute_rise(peak, base).alias("creatinine_rise"),
         safe_ratio(peak, base).alias("creatinine_ratio"),
-        windowed_label(peak, base).alias("aki_flag"),
+        windowed_label(peak, base, round_to=round_to).alias("aki_flag"),
     )
 
 
-def lab_features(labevents: DataFrame, cohort: DataFrame) -> DataFrame:
+def lab_features(labevents: DataFrame, cohort: DataFrame, round_to: int | None = None,
+                 boundaries: bool = False) -> DataFrame:
     """Creatinine baseline, 7-day peak, rise, ratio and AKI flag per cohort admission.
 
     Readings of every cohort stay of an admission are pooled, as the windows are per
@@ -61,8 +62,8 @@ def lab_features(labevents: DataFrame, cohort: DataFrame) -> DataFrame:
     readings = creatinine_readings(labevents).select(
         "subject_id", "hadm_id", "charttime", "valuenum"
     )
-    aligned = align_events(readings, cohort, ADMISSION_KEYS)
-    return label_creatinine(window_extremes(aligned, ADMISSION_KEYS)).select(*LAB_FEATURE_COLUMNS)
+    aligned = align_events(readings, cohort, ADMISSION_KEYS, boundaries=boundaries)
+    return label_creatinine(window_extremes(aligned, ADMISSION_KEYS), round_to).select(*LAB_FEATURE_COLUMNS)
 
 
 def first_weight_and_gcs(chartevents: DataFrame, stays: DataFrame | None = None) -> DataFrame:
@@ -97,9 +98,16 @@ def demographics(patients: DataFrame, admissions: DataFrame, cohort: DataFrame,
 
 
 def demographics_vitals(patients: DataFrame, admissions: DataFrame, chartevents: DataFrame,
-                        cohort: DataFrame) -> DataFrame:
-    """Adult demographics per cohort stay with first weight and first GCS (NULL if none)."""
+                        cohort: DataFrame, keep_duplicates: bool = False) -> DataFrame:
+    """Adult demographics per cohort stay with first weight and first GCS (NULL if none).
+
+    ``keep_duplicates=True`` reproduces the original script, which joined the cohort a
+    second time on the admission: c cohort rows of one admission give c * c rows.
+    """
     demo = demographics(patients, admissions, cohort)
+    if keep_duplicates:
+        again = cohort.select(*ADMISSION_KEYS, F.col("icustay_id").alias("_stay"))
+        demo = demo.drop("icustay_id").join(again, list(ADMISSION_KEYS), "inner").withColumnRenamed("_stay", "icustay_id")
     vitals = first_weight_and_gcs(chartevents, cohort)
     return demo.join(vitals, "icustay_id", "left").select(*DEMOGRAPHIC_COLUMNS)
 
