@@ -1,7 +1,8 @@
 """Running totals, ranks and exact quantiles without gathering a group into one task.
 
 A window ``partitionBy(g).orderBy(v)`` sends every row of a group to one task, and a
-group here can be a whole column of a large table or one of two classes.  Instead:
+group here can be a whole column of a large table or one of two classes.  Small inputs
+(counted first) still take that window; larger ones instead:
 
 1. range-partition the rows on ``(group, order)`` into buckets of bounded size;
 2. freeze the bucket ids with a reliable checkpoint (so a recomputed task sees the
@@ -31,17 +32,31 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
+# Inputs up to this many rows take one plain window: the whole input then fits one task
+# comfortably, and the bucketed path's sampling and checkpoint would cost more than it saves.
+SMALL_INPUT_ROWS = 200_000
+
+
 def running_totals(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],
-                   values: Mapping[str, str | Column], buckets: int | None = None) -> DataFrame:
+                   values: Mapping[str, str | Column], buckets: int | None = None,
+                   small_rows: int | None = None) -> DataFrame:
     """Add one inclusive running sum per ``values`` entry (output name -> summed expression).
 
     Sums run within ``part_cols`` in ``order_cols``, which must order the rows of a part
-    uniquely for the result to be exact.
+    uniquely for the result to be exact.  The input is counted first; at most
+    ``small_rows`` rows are summed by one window, larger inputs by range buckets.
     """
     part_cols = list(part_cols)
     order_cols = list(order_cols)
-    nb = _bucket_count(df, buckets)
     names = list(values)
+    limit = SMALL_INPUT_ROWS if small_rows is None else small_rows
+    if buckets is None and df.count() <= limit:
+        upto = Window.partitionBy(*part_cols).orderBy(*order_cols).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        exprs = [(F.col(v) if isinstance(v, str) else v) for v in values.values()]
+        return df.select("*", *[F.sum(e).over(upto).alias(n) for n, e in zip(names, exprs)])
+    nb = _bucket_count(df, buckets)
     staged = df.select(
         "*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_rt_v{i}") for i, v in enumerate(values.values())]
     )
