@@ -52,8 +52,4 @@ def merge_features(target: KeyedTable, increment_id: int, fresh: DataFrame, touc
     Stays of touched admissions that are absent from ``fresh`` are deleted; the others
     are inserted or replaced.
     """
-    current = target.latest()
-    deletes = None
-    if current is not None:
-        deletes = current.join(touched.select("hadm_id").distinct(), "hadm_id", "left_semi").select(*FEATURE_KEY)
-    target.merge(increment_id, fresh, deletes)
+    target.merge(increment_id, fresh, delete_matching=(touched, ["hadm_id"]))

@@ -47,8 +47,13 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema) if schema else None
         return self.snapshot(vs[-1])
 
-    def merge(self, batch_id: int, upserts: DataFrame, delete_keys: DataFrame | None = None) -> None:
-        """Write snapshot ``batch_id`` = previous snapshot minus changed/deleted keys, plus upserts."""
+    def merge(self, batch_id: int, upserts: DataFrame, delete_keys: DataFrame | None = None,
+              delete_matching: tuple[DataFrame, Sequence[str]] | None = None) -> None:
+        """Write snapshot ``batch_id`` = previous snapshot minus changed/deleted rows, plus upserts.
+
+        ``delete_keys`` removes rows by key; ``delete_matching = (frame, columns)`` removes
+        rows whose ``columns`` match a row of ``frame`` (e.g. every stay of an admission).
+        """
         previous = [v for v in self.versions() if v < batch_id]
         new = upserts
         out_parts = None
@@ -63,6 +68,9 @@ class KeyedTable:
             if delete_keys is not None:
                 changed = changed.unionByName(delete_keys.select(*self.key))
             base = base.join(changed, self.key, "left_anti")
+            if delete_matching is not None:
+                frame, cols = delete_matching
+                base = base.join(frame.select(*cols).distinct(), list(cols), "left_anti")
             new = base.select(*upserts.columns).unionByName(upserts)
         target = f"{self.root}/v={batch_id:020d}"
         if out_parts is not None:
