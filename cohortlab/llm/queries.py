@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import decontaminate, mixing, quality, secret_ledger, simhash, surrogates, token_files
+from cohortlab.llm import (
+    decontaminate,
+    language_model,
+    mixing,
+    nearest,
+    quality,
+    secret_ledger,
+    simhash,
+    surrogates,
+    token_files,
+)
 from cohortlab.session import new_run_dir
 from cohortlab.sources.tables import table_path
 
@@ -94,3 +104,14 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return found.select("doc_id", number("assign"), number("access"), number("hex"),
                         _joined_digest(spans).alias("base_sha256"), F.array_join(spans, ",").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest.nearest(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of each document, learnt from about six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(read(spark, sf_dir, "documents"), held_out, tokenizer_path())

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.llm.text import CHUNK_BYTES
-from cohortlab.llm.tokens import WordEncoder
+from cohortlab.llm.tokens import word_encoder
 
 END_ID = 1
 #: Rows of a page, and bytes of a row group before compression.
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, id_col
         "position", "long").add("n_tokens", "integer").add("ids", T.ArrayType(T.IntegerType(), False))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, position, file = WordEncoder(definition.value), 0, TaskContext.get().partitionId()
+        encoder, position, file = word_encoder(definition.value), 0, TaskContext.get().partitionId()
         for batch in batches:
             rows = max(1, batch.num_rows * CHUNK_BYTES // max(1, batch.nbytes))
             for begin in range(0, batch.num_rows, rows):

@@ -2,43 +2,102 @@
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+from itertools import chain, pairwise
+
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered by a task; beyond that it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words remembered by a worker; beyond that it starts afresh.
+REMEMBERED_WORDS = 400_000
+_MARKS = ".,;:!?*$%&#()\"-"
+#: What the tokenizer appends to the last id of a run of letters.
+_WORD_END = "</w>"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across a space.
+    """Encodes texts with a BPE tokenizer that drops white space, folds case and marks word ends.
 
-    That holds for every tokenizer that drops white space before it splits a text, as long as
-    special tokens hold none. Each distinct word then needs encoding only once.
+    Such a tokenizer never joins characters across a space or between letters and marks, so each
+    distinct word needs encoding only once, and words of letters alone can be encoded together
+    and told apart by their ends.
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        self.vocabulary_size, self.renewals = len(self._ends_word), 0
         self._forget()
 
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
-        self._ids, self._ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+        self.words: list[str] = []
+        self.renewals += 1
+        self._ids, self._ends = np.zeros(1 << 20, dtype=np.int32), np.zeros(REMEMBERED_WORDS * 2, dtype=np.int64)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts (None: empty) in one array, and the number of ids of each text."""
-        if len(self._number) > REMEMBERED_WORDS:
+    def _separately(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _together(self, words: list[str]) -> list[list[int]]:
+        """Ids of words that hold only letters."""
+        ids = self._separately([" ".join(words)])[0]
+        ends = [0, *(np.flatnonzero(self._ends_word[ids]) + 1).tolist()]
+        return [ids[a:b] for a, b in pairwise(ends)] if len(ends) == len(words) + 1 else self._separately(words)
+
+    def _learn(self, words: list[str]) -> None:
+        bare = [w.rstrip(_MARKS) for w in words]
+        stems = [b.lower() if b.isascii() else b for b in bare]
+        letters = list({s for s in stems if s.isalpha() and s.lower().isalpha()})
+        known = dict(zip(letters, self._together(letters), strict=True)) if letters else {}
+        tails = {w[len(b):] for w, b in zip(words, bare, strict=True) if len(w) > len(b)}
+        known_tails = dict(zip(tails, self._separately(list(tails)), strict=True))
+        others = [w for w, s in zip(words, stems, strict=True) if s not in known]
+        known_others = dict(zip(others, self._separately(others), strict=True))
+        parts = [known_others[w] if s not in known else known[s] if len(w) == len(b) else known[s] + known_tails[w[len(b):]]
+                 for w, b, s in zip(words, bare, stems, strict=True)]
+        count = len(self.words)
+        self.words += words
+        self._number.update(zip(words, range(count, count + len(words)), strict=True))
+        ends = self._ends[count] + np.cumsum(list(map(len, parts)))
+        if count + len(words) >= len(self._ends):
+            self._ends = np.concatenate([self._ends, np.zeros(len(self._ends) + len(words), dtype=np.int64)])
+        if ends[-1] > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(ends[-1], dtype=np.int32)])
+        self._ids[self._ends[count]:ends[-1]] = np.fromiter(chain.from_iterable(parts), dtype=np.int32)
+        self._ends[count + 1:count + 1 + len(words)] = ends
+
+    def number_words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each word of the texts, between single spaces or line feeds, and the words of each text.
+
+        ``words`` has the word of each number; it begins anew when ``renewals`` grows.
+        """
+        if len(self.words) > REMEMBERED_WORDS:
             self._forget()
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*split).difference(self._number))
         if new:
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self._number.update(zip(new, range(len(self._ends) - 1, len(self._ends) - 1 + len(new)), strict=True))
-            ends = self._ends[-1] + np.cumsum([len(x) for x in ids])
-            self._ids = np.concatenate([self._ids, *[np.array(x, dtype=np.int32) for x in ids]])
-            self._ends = np.concatenate([self._ends, ends])
-        number = self._number
-        words = np.array([number[w] for text in split for w in text], dtype=np.int64)
+            self._learn(new)
+        counts = np.array([len(words) for words in split], dtype=np.int64)
+        numbers = map(self._number.__getitem__, chain.from_iterable(split))
+        return np.fromiter(numbers, dtype=np.int64, count=counts.sum()), counts
+
+    def ids(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered words in one array, and the number of ids of each text."""
         begins, lengths = self._ends[words], self._ends[words + 1] - self._ends[words]
         after = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(begins - after[:-1], lengths) + np.arange(after[-1])]
-        return ids, np.diff(after[np.concatenate([[0], np.cumsum([len(text) for text in split])])])
+        return ids, np.diff(after[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)])
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts (None: empty) in one array, and the number of ids of each text."""
+        return self.ids(*self.number_words(texts))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder, which keeps the words it has learnt from one task to the next."""
+    return WordEncoder(definition)
