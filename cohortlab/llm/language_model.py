@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from cohortlab.llm import attention
 from cohortlab.llm.text import annotate, slice_hashes, split_words
-from cohortlab.llm.tokens import WordEncoder, word_encoder
+from cohortlab.llm.tokens import word_encoder
 from cohortlab.session import new_run_dir
 from cohortlab.sources.stage import materialize_stage
 
@@ -37,6 +37,8 @@ FREQUENT = 2_000_000
 PASSAGE = 240
 ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 50_000, 4, 500, 64
 _PART = 4096
+#: Bytes of text scored at once.
+SCORED_BYTES = 4 << 20
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def _shaped(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarr
 
 
 def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.ndarray]]:
-    """Train on ``passages(ids)``. The driver gets the averaged model and a count for each subword."""
+    """Train on ``passages(ids, turn)``, the turn being the round that a passage serves. The driver gets the averaged model and a count for each subword."""
     spark = passages.sparkSession
     size = word_encoder(definition).vocabulary_size
     counts = {r["id"]: r["count"] for r in passages.select(F.explode("ids").alias("id")).groupBy("id").count().collect()}
@@ -106,8 +108,8 @@ def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.
                 parts = np.append(flat, np.zeros(-len(flat) % _PART, np.float32)).reshape(-1, _PART)
                 yield pd.DataFrame({"part": np.arange(len(parts)), "numbers": list(parts)})
 
-        share = passages.where(F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == turn).repartition(tasks, F.xxhash64("ids"))
-        trained = share.select("ids").mapInPandas(improve, "part int, numbers array<float>")
+        share = passages.where(F.col("turn") == turn).select("ids").repartition(tasks)
+        trained = share.mapInPandas(improve, "part int, numbers array<float>")
         mean = trained.groupBy("part").agg(vector_to_array(Summarizer.mean(array_to_vector("numbers"))).alias("mean"))
         parts = sorted(mean.collect())
         if parts:
@@ -115,51 +117,37 @@ def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.
     return vocabulary, model
 
 
-class _WordValues:
-    """Whether each word that an encoder has numbered is frequent, log10 of its count plus one, and its hash."""
-
-    def __init__(self, encoder: WordEncoder, hashes: np.ndarray, logs: np.ndarray):
-        self.encoder, self.hashes, self.logs, self.renewal = encoder, np.append(hashes, ~np.uint64(0)), np.append(logs, 0), -1
-
-    def update(self) -> None:
-        if self.renewal != self.encoder.renewals:
-            self.renewal, self.size = self.encoder.renewals, 0
-            self.hash, self.log = np.zeros(0, np.uint64), np.zeros(0)
-            self.frequent, self.real = np.zeros(0, bool), np.zeros(0, bool)
-        new = self.encoder.words[self.size:]
-        if new:
-            words = split_words(new)  # scored texts have one in each, but for the empty one
-            real = np.diff(words.first) == 1
-            h = np.zeros(len(new), np.uint64)
-            h[real] = slice_hashes(words.data, words.starts, words.ends)[words.first[:-1][real]]
-            at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-            frequent = real & (self.hashes[at] == h) & (at < len(self.hashes) - 1)
-            self.hash, self.log = np.append(self.hash, h), np.append(self.log, np.where(frequent, self.logs[at], 0))
-            self.frequent, self.real = np.append(self.frequent, frequent), np.append(self.real, real)
-            self.size += len(new)
+def _look_up(words: pa.Array, hashes: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of distinct words: hash, log10 of the count plus one, if frequent, and whether it is, and isn't, frequent."""
+    split = split_words(words.to_pylist())
+    real = np.diff(split.first) == 1  # all but the empty word
+    h = np.zeros(len(words), np.uint64)
+    h[real] = slice_hashes(split.data, split.starts, split.ends)
+    if not len(hashes):
+        return h, np.zeros(len(h)), np.zeros(len(h), bool), real
+    at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
+    frequent = real & (hashes[at] == h)
+    return h, np.where(frequent, logs[at], 0), frequent, real & ~frequent
 
 
 def _scorer(definition: str, vocabulary: Vocabulary, model: dict, hashes: np.ndarray, logs: np.ndarray) -> Callable:
     encoder = word_encoder(definition)
-    values = _WordValues(encoder, hashes, logs)
 
     def score(texts: list[str | None]) -> list:
         # The other separators of words are white space to the tokenizer as well.
         spaced = [(t or "").replace("\t", " ").replace("\r", " ").replace("\v", " ").replace("\f", " ") for t in texts]
-        words, counts = encoder.number_words(spaced)
-        values.update()
-        text = np.repeat(np.arange(len(texts)), counts)
-        real, frequent, n = values.real[words], values.frequent[words], len(texts)
-        rare = real & ~frequent
-        borders = np.cumsum(np.bincount(text[rare], minlength=n))[:-1]
-        ids, lengths = encoder.ids(words, counts)
+        distinct, words, counts = encoder.split(spaced)
+        h, log, frequent, rare = (column[words] for column in _look_up(distinct, hashes, logs))
+        text, n = np.repeat(np.arange(len(texts)), counts), len(texts)
+        n_frequent, n_rare = np.bincount(text[frequent], minlength=n), np.bincount(text[rare], minlength=n)
+        ids, lengths = encoder.ids(distinct, words, counts)
         inputs, targets = vocabulary.windows(ids, lengths)
         log_p = np.concatenate([attention.log_probabilities(model, inputs[i:i + 256], targets[i:i + 256]).sum(axis=1)
                                 for i in range(0, len(inputs), 256)])
         of = np.repeat(np.arange(n), -(-(lengths + 1) // attention.SCORED))
         others = np.bincount(np.repeat(np.arange(n), lengths), vocabulary.number[ids] == vocabulary.other, minlength=n)
-        return [np.bincount(text[real], minlength=n) + 1, np.bincount(text[frequent], minlength=n),
-                np.bincount(text, values.log[words], minlength=n), np.split(values.hash[words[rare]].view(np.int64), borders),
+        return [n_frequent + n_rare + 1, n_frequent, np.bincount(text, log, minlength=n),
+                np.split(h[rare].view(np.int64), np.cumsum(n_rare)[:-1]),
                 (np.bincount(of, log_p, minlength=n) + others * vocabulary.log_other) / np.log(10)]
 
     return score
@@ -195,7 +183,9 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, *, id_co
             return [np.split(found, np.cumsum(lengths)[:-1])]
         return encode
 
-    passages = materialize_stage(annotate(learning.select(passage), "passage", ids, encoder, []), f"{root}/passages")
+    passages = annotate(learning.select(passage), "passage", ids, encoder, [], chunk=SCORED_BYTES)
+    passages = passages.withColumn("turn", F.monotonically_increasing_id() % ROUNDS)
+    passages = materialize_stage(passages, f"{root}/passages")
     vocabulary, model = fit(passages, definition)
 
     often = n / FREQUENT
@@ -205,7 +195,8 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, *, id_co
     tables = spark.sparkContext.broadcast((vocabulary, model, hashes[order], np.log10(frequent["n"].to_numpy()[order] + 1.0)))
     added = (T.StructType().add("n_tokens", "long").add("often_known", "long").add("often_log", "double")
              .add("rare", T.ArrayType(T.LongType())).add("score", "double"))
-    scored = annotate(rows, "text", added, lambda: _scorer(sent.value, *tables.value), [id_col, "held_out"])
+    scored = annotate(rows, "text", added, lambda: _scorer(sent.value, *tables.value), [id_col, "held_out"],
+                      chunk=SCORED_BYTES)
     scored = materialize_stage(scored.withColumn("row", F.monotonically_increasing_id()), f"{root}/scores")
 
     rare = (scored.select("row", F.explode("rare").alias("hash")).join(counts.where(F.col("n") < often), "hash")

@@ -94,7 +94,8 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def annotate(docs: DataFrame, text_col: str, added: T.StructType,
-             make: Callable[[], Callable[[list[str | None]], list]], keep: list[str] | None = None) -> DataFrame:
+             make: Callable[[], Callable[[list[str | None]], list]], keep: list[str] | None = None,
+             chunk: int = CHUNK_BYTES) -> DataFrame:
     """Add columns computed from the text, chunk by chunk, without a shuffle.
 
     ``make()`` runs once a task and returns a function from texts to one list for each added
@@ -112,7 +113,7 @@ def annotate(docs: DataFrame, text_col: str, added: T.StructType,
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             begin = 0
-            for rows in _spans(texts):
+            for rows in _spans(texts, chunk):
                 part = batch.slice(begin, rows)
                 columns = compute(texts.slice(begin, rows).to_pylist())
                 yield pa.RecordBatch.from_arrays(
@@ -123,7 +124,7 @@ def annotate(docs: DataFrame, text_col: str, added: T.StructType,
     return slim.mapInArrow(run, schema)
 
 
-def _spans(texts: pa.Array) -> list[int]:
-    """Row counts of consecutive slices of about CHUNK_BYTES each; only one longer text exceeds it."""
+def _spans(texts: pa.Array, chunk: int) -> list[int]:
+    """Row counts of consecutive slices of about ``chunk`` bytes each; only one longer text exceeds it."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    return np.unique(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES, return_counts=True)[1].tolist()
+    return np.unique(np.cumsum(sizes, dtype=np.int64) // chunk, return_counts=True)[1].tolist()

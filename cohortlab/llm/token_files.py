@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.llm.text import CHUNK_BYTES
 from cohortlab.llm.tokens import word_encoder
 
 END_ID = 1
 #: Rows of a page, and bytes of a row group before compression.
 PAGE_ROWS, GROUP_BYTES = 500, 32 << 20
+#: Bytes of text encoded at once; more find more words repeated and take more memory.
+ENCODED_BYTES = 8 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, id_col: str = "doc_id",
@@ -46,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, *, id_col
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, position, file = word_encoder(definition.value), 0, TaskContext.get().partitionId()
         for batch in batches:
-            rows = max(1, batch.num_rows * CHUNK_BYTES // max(1, batch.nbytes))
+            rows = max(1, batch.num_rows * ENCODED_BYTES // max(1, batch.nbytes))
             for begin in range(0, batch.num_rows, rows):
                 part = batch.slice(begin, rows)
                 ids, counts = encoder.encode(part.column(1).to_pylist())
