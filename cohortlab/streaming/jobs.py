@@ -10,13 +10,15 @@ their state grows with the number of keys (stays, admissions, stay-hours).  A
 deployment that can bound lateness should add ``withWatermark`` on ``charttime`` to let
 Spark drop finished state.
 
-``run_*`` functions take the stream's input folder and file-name filter explicitly, so
+``run_*`` functions take the stream's input path and file-name filter explicitly, so
 tests can feed files one at a time; the ``(spark, source_dir)`` jobs stream the source
-table file of that folder to completion and return the resulting table.
+table of that folder, one file or a folder of part files, to completion and return the
+resulting table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from cohortlab.operators.features import LAB_FEATURE_COLUMNS, label_creatinine
 from cohortlab.plans.cohort import FeaturePipeline
 from cohortlab.session import checkpoint, new_run_dir
 from cohortlab.sources.keyed_table import KeyedTable
-from cohortlab.sources.tables import SCHEMAS
+from cohortlab.sources.tables import SCHEMAS, read_table, table_path
 
 
 def stream_source(spark: SparkSession, folder: str, name: str, file_filter: str | None = None,
@@ -49,6 +51,16 @@ def stream_source(spark: SparkSession, folder: str, name: str, file_filter: str
     return reader.parquet(folder)
 
 
+def table_stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A pattern that matches just the table, which a file stream accepts for a file and a folder alike.
+
+    Fails like a batch read if the table is missing or lacks declared columns.
+    """
+    read_table(spark, source_dir, name)
+    path = table_path(source_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -88,7 +100,7 @@ def run_first_weight(spark: SparkSession, folder: str, file_filter: str | None,
 
 def stream_first_weight(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """First plausible charted weight per ICU stay, kept current as charted values stream in."""
-    return run_first_weight(spark, source_dir, "chartevents.parquet", _out(spark, "stream-weight", out_dir))
+    return run_first_weight(spark, table_stream_path(spark, source_dir, "chartevents"), None, _out(spark, "stream-weight", out_dir))
 
 
 # ---------------------------------------------------------------- hourly heart rate
@@ -125,7 +137,7 @@ def run_hourly_heart_rate(spark: SparkSession, folder: str, file_filter: str | N
 
 def stream_hourly_heart_rate(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly heart-rate statistics per ICU stay from the charted stream."""
-    return run_hourly_heart_rate(spark, source_dir, "chartevents.parquet", _out(spark, "stream-hr", out_dir))
+    return run_hourly_heart_rate(spark, table_stream_path(spark, source_dir, "chartevents"), None, _out(spark, "stream-hr", out_dir))
 
 
 # ---------------------------------------------------------------- creatinine labels
@@ -157,7 +169,7 @@ def stream_creatinine_aki_flags(spark: SparkSession, source_dir: str, out_dir: s
     """AKI labels for the DKA cohort maintained while lab results stream in."""
     out = _out(spark, "stream-aki", out_dir)
     cohort = checkpoint(FeaturePipeline.from_dir(spark, source_dir).cohort)
-    return run_creatinine_aki_flags(spark, source_dir, "labevents.parquet", cohort, out)
+    return run_creatinine_aki_flags(spark, table_stream_path(spark, source_dir, "labevents"), None, cohort, out)
 
 
 # ---------------------------------------------------------------- de-duplicated chart table
@@ -191,10 +203,12 @@ def run_chartevents_dedup(spark: SparkSession, folder: str, file_filter: str | N
     _run(seen.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
     try:
         return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # nothing has arrived yet
+            raise
         return spark.createDataFrame([], schema)
 
 
 def stream_chartevents_dedup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Charted values appended to a clean table as they stream in, each measurement once."""
-    return run_chartevents_dedup(spark, source_dir, "chartevents.parquet", _out(spark, "stream-dedup", out_dir))
+    return run_chartevents_dedup(spark, table_stream_path(spark, source_dir, "chartevents"), None, _out(spark, "stream-dedup", out_dir))

@@ -1,9 +1,11 @@
 """Streaming jobs: results after a stop and restart equal the batch computation."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlab.operators.events import (
@@ -101,3 +103,23 @@ def test_keyed_merge_replay_is_idempotent(spark, tmp_path):
     table.merge(1, upd, delete_keys=spark.createDataFrame([(1,)], "k int"))
     table.merge(1, upd, delete_keys=spark.createDataFrame([(1,)], "k int"))
     assert sorted(tuple(r) for r in table.latest().collect()) == [(2, "B"), (3, "c")]
+
+
+@pytest.mark.parametrize("job,table,key", [
+    (jobs.stream_first_weight, "chartevents", ["icustay_id"]),
+    (jobs.stream_hourly_heart_rate, "chartevents", ["icustay_id", "window_start"]),
+    (jobs.stream_creatinine_aki_flags, "labevents", ["hadm_id"]),
+    (jobs.stream_chartevents_dedup, "chartevents", ["row_id"]),
+])
+def test_a_table_of_several_part_files_streams_like_one_file(spark, sf001, tmp_path, job, table, key):
+    for path in Path(sf001).glob("*.parquet"):
+        if path.stem != table:
+            (tmp_path / path.name).symlink_to(path)
+    spark.read.parquet(f"{sf001}/{table}.parquet").coalesce(1).write.option("maxRecordsPerFile", 3000).parquet(str(tmp_path / f"{table}.parquet"))
+    parts, whole = (job(spark, d).select(*key).distinct().count() for d in (str(tmp_path), sf001))
+    assert parts == whole > 0
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        jobs.stream_first_weight(spark, str(tmp_path))
