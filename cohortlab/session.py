@@ -78,10 +78,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the session's checkpoint folder.
+    """Write ``df`` as Parquet under the shared work folder and continue from the files.
 
-    Cuts the lineage so later steps (and recomputed tasks after a lost executor) start
-    from the written files; the folder comes from ``spark.checkpoint.dir``.
+    Cuts the lineage, so later steps (and recomputed tasks after a lost executor) start
+    from what was written, and each of them reads only the columns it needs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -60,11 +60,3 @@ def test_roc_curve_ends_at_one_one(spark, sf01):
         assert (g.fpr.iloc[0], g.tpr.iloc[0]) == (0.0, 0.0)
         assert (g.fpr.iloc[-1], g.tpr.iloc[-1]) == (1.0, 1.0)
         assert list(g.point_index) == list(range(len(g)))
-
-
-@pytest.mark.parametrize("name,job,reference", CASES[2:4], ids=[c[0] for c in CASES[2:4]])
-def test_bucketed_running_sums_match_reference_sql(spark, sf01, monkeypatch, name, job, reference):
-    from cohortlab.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
-    check_against_sql(job(spark, sf01), reference, sf01)

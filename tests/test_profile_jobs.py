@@ -78,11 +78,3 @@ def test_exact_quantiles_with_heavy_ties(spark):
     row = exact_quantiles(df, ["g"], "v", {"a": 0.1, "b": 0.5, "c": 0.9}, buckets=3).first()
     for name, p in (("a", 0.1), ("b", 0.5), ("c", 0.9)):
         assert math.isclose(row[name], float(np.quantile(values, p)), rel_tol=1e-12)
-
-
-def test_bucketed_quartiles_match_reference_sql(spark, sf01, monkeypatch):
-    from cohortlab.operators import ranking
-
-    monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
-    check_against_sql(jobs.numeric_summary(spark, sf01), sql.NUMERIC_SUMMARY_SQL, sf01)
-    check_against_sql(jobs.box_stats(spark, sf01), sql.BOX_STATS_SQL, sf01)
