@@ -37,16 +37,15 @@ def main(argv: list[str] | None = None) -> int:
         from cohortlab.plans.export import export_feature_matrix
 
         row = export_feature_matrix(spark, args.source, args.out).first()
-        rate = "n/a" if row.aki_positive_rate is None else f"{row.aki_positive_rate:.1%}"
-        print(f"Exported {row.n_rows:,} records to: {args.out}")
-        print(f"AKI positive rate: {rate}")
+        share = "none" if row.aki_positive_rate is None else f"{row.aki_positive_rate:.4f}"
+        print(f"feature csv: {args.out}\nrows: {row.n_rows}\nshare with aki: {share}")
     elif args.command == "train":
         from cohortlab.plans.cohort import feature_table
         from cohortlab.plans.training import train_classifiers
 
         trained = train_classifiers(feature_table(spark, args.source), args.out.rstrip("/"))
-        print(f"LASSO selected {len(trained.selected)} features: {trained.selected}")
-        print(f"Forest saved to: {trained.forest_path}")
+        print("features kept:", *trained.selected, sep="\n  ")
+        print(f"forest folder: {trained.forest_path}")
     elif args.command == "evaluate":
         from cohortlab.plans.training import evaluate_aki_classifiers
 

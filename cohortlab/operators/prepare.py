@@ -46,7 +46,17 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True)
 
 
 def one_hot_names(levels: dict[str, list[str]]) -> list[str]:
-    return [f"{c}_{lvl}" for c, lv in levels.items() for lvl in lv]
+    """``<column>_<level>``, or the level's number if that can't serve as a column name.
+
+    Dots and backticks have a meaning in column names, and names that differ only by case clash.
+    """
+    names: list[str] = []
+    for column, values in levels.items():
+        for number, level in enumerate(values, 1):
+            name = f"{column}_{level}"
+            taken = {n.lower() for n in names}
+            names.append(f"{column}_level {number}" if set(name) & set(".`") or name.lower() in taken else name)
+    return names
 
 
 def apply_one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
@@ -55,9 +65,10 @@ def apply_one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     Indicators follow the untouched columns; NULL and unseen levels encode as all zeros.
     """
     keep = [F.col(c) for c in df.columns if c not in levels]
+    pairs = [(c, lvl) for c, lv in levels.items() for lvl in lv]
     ind = [
-        F.coalesce(F.col(c) == F.lit(lvl), F.lit(False)).cast("int").alias(f"{c}_{lvl}")
-        for c, lv in levels.items() for lvl in lv
+        F.coalesce(F.col(c) == F.lit(lvl), F.lit(False)).cast("int").alias(name)
+        for (c, lvl), name in zip(pairs, one_hot_names(levels), strict=True)
     ]
     return df.select(*keep, *ind)
 
@@ -242,15 +253,17 @@ def smote(train: DataFrame, key: str, label: str, feature_cols: Sequence[str], k
     originals = train.select(
         F.lit("original").alias("kind"), key, label, *extra_cols, *[F.col(c).cast("double").alias(c) for c in feats]
     )
-    if len(counts) < 2:
+    if not counts:
         return originals
+    if len(counts) < 2:
+        raise TooFewMinorityRows("the training rows have one class only; SMOTE needs at least 2 rows of another")
     minority = min(counts, key=lambda c: (counts[c], str(c)))
     majority = max(counts, key=lambda c: (counts[c], str(c)))
     n_min, n_syn = counts[minority], counts[majority] - counts[minority]
-    if n_syn == 0:
-        return originals
     if n_min < 2:
         raise TooFewMinorityRows(f"class {minority!r} has {n_min} row(s); SMOTE needs at least 2")
+    if n_syn == 0:
+        return originals
     k_eff = min(k, n_min - 1)
     minor = train.filter(F.col(label) == F.lit(minority)).select(key, *feats)
     nn = nearest_neighbors(minor, minor, key, feats, k_eff, exclude_self=True, block_rows=block_rows)

@@ -72,7 +72,7 @@ class PreparedSets:
 
 def prepare(features: DataFrame, test_size: float = 0.2, seed: int = SEED, fit_on: str = "all") -> PreparedSets:
     """Encode, impute, scale, split and oversample (see the module notes on ``fit_on``)."""
-    encoded, feature_cols = encode(features)
+    encoded, feature_cols = encode(checkpoint(features))
     split = checkpoint(prep.stratified_split(encoded.select(KEY, LABEL), KEY, LABEL, test_size, seed))
     if fit_on == "train":
         donor_keys = split.filter(F.col("split") == "train").select(KEY)
@@ -218,7 +218,7 @@ def random_forest_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class-weighted 100-tree forest scores for the held-out stays."""
     train, test = FeatureModels(spark, source_dir).held_out()
     weighted = prep.with_class_weights(train, LABEL, "weight")
-    model = mdl.fit_random_forest(weighted, list(prep.NUMERIC_FEATURES), LABEL, "weight", trees=100, seed=SEED)
+    model = mdl.fit_random_forest(weighted, list(prep.NUMERIC_FEATURES), LABEL, "weight", trees=100, seed=SEED, key=KEY)
     return mdl.score_model(model, test, KEY, LABEL, "Random Forest").select(KEY, "label", "score", "prediction")
 
 
@@ -227,7 +227,7 @@ def forest_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame
     train, _ = FeatureModels(spark, source_dir).held_out()
     weighted = prep.with_class_weights(train, LABEL, "weight")
     cols = list(prep.NUMERIC_FEATURES)
-    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED)
+    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED, key=KEY)
     importances = model.stages[-1].featureImportances.toArray()
     return spark.createDataFrame([(c, float(v)) for c, v in zip(cols, importances)],
                                  "feature string, importance double")
@@ -237,6 +237,7 @@ def logit_significance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficient, standard error, z and p-value of age, weight, GCS and baseline creatinine."""
     cols = ["age", "weight_kg", "gcs_first", "creatinine_baseline"]
     data = feature_table(spark, source_dir).select(LABEL, *[F.col(c).cast("double") for c in cols]).dropna()
+    data = checkpoint(data)  # every step of the fit reads it
     rows = mdl.logit_significance(data, cols, LABEL)
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, z_value double, p_value double")
 
@@ -277,7 +278,7 @@ def train_classifiers(features: DataFrame, out_dir: str, seed: int = SEED) -> Tr
     if not selected:
         raise ValueError("LASSO selected no feature")
     train = prep.with_class_weights(sets.train, LABEL, "weight")
-    forest = mdl.fit_random_forest(train, selected, LABEL, "weight", trees=100, seed=seed)
+    forest = mdl.fit_random_forest(train, selected, LABEL, "weight", trees=100, seed=seed, key=KEY)
     forest_path = f"{out_dir}/models/random_forest"
     forest.write().overwrite().save(forest_path)
     # Scores only need a converged model, not coefficients to ten digits.
@@ -322,7 +323,7 @@ def persist_forest_model(spark: SparkSession, source_dir: str, out_dir: str | No
     train, test = fm.held_out()
     weighted = prep.with_class_weights(train, LABEL, "weight")
     cols = list(prep.NUMERIC_FEATURES)
-    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED)
+    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED, key=KEY)
     model.write().overwrite().save(f"{out}/random_forest")
     reloaded = PipelineModel.load(f"{out}/random_forest")
     before = mdl.score_model(model, test, KEY, LABEL, "fitted").select(KEY, F.col("score").alias("_before"))

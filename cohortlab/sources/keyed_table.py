@@ -56,13 +56,7 @@ class KeyedTable:
         """
         previous = [v for v in self.versions() if v < batch_id]
         new = upserts
-        out_parts = None
         if previous:
-            fs, _ = self._fs()
-            jvm = self.spark.sparkContext._jvm
-            prev_path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={previous[-1]:020d}")
-            # About one output file per 128 MB of the previous snapshot, at least one.
-            out_parts = 1 + fs.getContentSummary(prev_path).getLength() // (128 * 1024 * 1024)
             base = self.snapshot(previous[-1])
             changed = upserts.select(*self.key)
             if delete_keys is not None:
@@ -73,8 +67,6 @@ class KeyedTable:
                 base = base.join(frame.select(*cols).distinct(), list(cols), "left_anti")
             new = base.select(*upserts.columns).unionByName(upserts)
         target = f"{self.root}/v={batch_id:020d}"
-        if out_parts is not None:
-            new = new.coalesce(int(out_parts))
         new.write.mode("overwrite").parquet(target)
         fs, _ = self._fs()
         jvm = self.spark.sparkContext._jvm

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.operators import models as mdl
 from cohortlab.operators import prepare as prep
@@ -267,3 +268,32 @@ def test_imputation_can_be_limited_to_training_donors(spark):
     donors = spark.createDataFrame([(3,), (4,)], "id long")
     out = {r.id: r.y for r in prep.knn_impute(df, "id", ["x", "y"], k=2, donor_keys=donors).collect()}
     assert out[4] == 90.0
+
+
+def test_smote_rejects_a_single_class_and_single_rows(spark):
+    for labels in ([1, 1, 1], [0, 1]):
+        rows = spark.createDataFrame([(i, y, float(i)) for i, y in enumerate(labels)], "icustay_id long, aki_flag int, x double")
+        with pytest.raises(prep.TooFewMinorityRows):
+            prep.smote(rows, "icustay_id", "aki_flag", ["x"])
+
+
+def test_levels_that_cannot_be_column_names(spark):
+    rows = [(i, e, i % 2) for i, e in enumerate(["A", "ST. LUCIAN", "WHITE", "White", "tick`ed"])]
+    df = spark.createDataFrame(rows, "icustay_id long, ethnicity string, aki_flag int")
+    levels = prep.fit_one_hot(df, ["ethnicity"])
+    encoded = prep.apply_one_hot(df, levels)
+    names = prep.one_hot_names(levels)
+    assert len({n.lower() for n in names}) == 4 and names[1] == "ethnicity_WHITE"
+    sums = encoded.select(*[F.sum(F.col(n)) for n in names]).first()
+    assert list(sums) == [1, 1, 1, 1]
+
+
+def test_a_forest_does_not_depend_on_shuffle_partitions(spark, sf01):
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(sorted(map(tuple, jobs.random_forest_classifier(spark, sf01).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
