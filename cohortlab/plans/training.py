@@ -308,26 +308,3 @@ def evaluate_aki_classifiers(spark: SparkSession, source_dir: str, out_dir: str
     metrics.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out}/confusion_matrices")
     metrics.roc_curve(scored).write.mode("overwrite").parquet(f"{out}/roc_points")
     return metrics.summary_metrics(scored)
-
-
-def persist_forest_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the forest with its preprocessing, save it, reload it and score the held-out stays.
-
-    Returns the reloaded model's scores with ``same_as_fitted`` telling whether they equal
-    the scores of the model before saving.
-    """
-    from pyspark.ml import PipelineModel
-
-    out = (out_dir or new_run_dir(spark, "forest")).rstrip("/")
-    fm = FeatureModels(spark, source_dir)
-    train, test = fm.held_out()
-    weighted = prep.with_class_weights(train, LABEL, "weight")
-    cols = list(prep.NUMERIC_FEATURES)
-    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED, key=KEY)
-    model.write().overwrite().save(f"{out}/random_forest")
-    reloaded = PipelineModel.load(f"{out}/random_forest")
-    before = mdl.score_model(model, test, KEY, LABEL, "fitted").select(KEY, F.col("score").alias("_before"))
-    after = mdl.score_model(reloaded, test, KEY, LABEL, "Random Forest")
-    return after.join(before, KEY).select(
-        KEY, "label", "score", "prediction", (F.col("score") == F.col("_before")).alias("same_as_fitted")
-    )

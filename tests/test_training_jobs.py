@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import models as mdl
 from cohortlab.operators import prepare as prep
 from cohortlab.operators.neighbors import nearest_neighbors
+from cohortlab.plans import scoring
 from cohortlab.plans import training as jobs
 from cohortlab.plans import training_sql as sql
 from cohortlab.plans.cohort import feature_table
@@ -217,7 +218,7 @@ def test_lasso_path_matches_coordinate_descent_on_rows(spark):
 
 
 def test_reloaded_forest_scores_identically(spark, sf01):
-    out = jobs.persist_forest_model(spark, sf01).toPandas()
+    out = scoring.persist_forest_model(spark, sf01).toPandas()
     assert len(out) > 0 and out.same_as_fitted.all()
 
 
