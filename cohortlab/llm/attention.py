@@ -69,20 +69,40 @@ def _states(m: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
     return x[:, CONTEXT:] + weights @ values, x, asks, keys, values, weights
 
 
+def _with(x: np.ndarray, last: np.ndarray | float) -> np.ndarray:
+    """``x`` with one more component, so that a product adds or sums without another pass."""
+    out = np.empty((*x.shape[:-1], x.shape[-1] + 1), dtype=np.float32)
+    out[..., :-1], out[..., -1] = x, last
+    return out
+
+
 def log_probabilities(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target; 0 where there is none."""
-    out, real = np.zeros(targets.shape), targets >= 0
-    states, wanted = _states(m, inputs)[0][real], targets[real]
+    x = m["token"][inputs[:, 1:]]
+    x += m["before"][inputs[:, :-1]]
+    seen = x[:, CONTEXT:]
+    asks, keys = seen @ (m["query"] * np.float32(SIZE ** -0.5)), x @ m["key"]
+    # Scores are taken relative to a position's own, which keeps their sums from vanishing.
+    own = (asks * keys[:, CONTEXT:]).sum(axis=-1)
+    weights = _with(asks, -own) @ _with(keys, 1).transpose(0, 2, 1)
+    weights += m["place"] + _MASK
+    found = np.exp(weights, out=weights) @ _with(x @ m["value"], 1)
+    real = targets >= 0
+    states, wanted = _with(seen + found[..., :-1] / found[..., -1:], 1)[real], targets[real]
     group, member = np.divmod(wanted.astype(np.uint16), np.uint16(m["member"].shape[2]))  # 16 bits sort fast
-    logits = states @ m["group"] + m["group_bias"]
-    found = logits[np.arange(len(wanted)), group] - np.log(np.exp(logits, out=logits).sum(axis=1))
     order = np.argsort(group, kind="stable")
-    borders = np.searchsorted(group[order], np.arange(m["member"].shape[0] + 1))
+    states, group, member = states[order], group[order], member[order]
+    logits = states @ np.vstack([m["group"], m["group_bias"]])
+    log_p = logits[np.arange(len(group)), group] - np.log(np.exp(logits, out=logits).sum(axis=1))
+    borders = np.searchsorted(group, np.arange(m["member"].shape[0] + 1))
+    members = np.concatenate([m["member"], m["member_bias"][:, None]], axis=1)
     for g in np.flatnonzero(np.diff(borders)):
-        rows = order[borders[g]:borders[g + 1]]
-        logits = states[rows] @ m["member"][g] + m["member_bias"][g]
-        found[rows] += logits[np.arange(len(rows)), member[rows]] - np.log(np.exp(logits, out=logits).sum(axis=1))
-    out[real] = found
+        rows = slice(borders[g], borders[g + 1])
+        logits = states[rows] @ members[g]
+        log_p[rows] += logits[np.arange(len(logits)), member[rows]] - np.log(np.exp(logits, out=logits).sum(axis=1))
+    out, back = np.zeros(targets.shape), np.empty(len(order))
+    back[order] = log_p
+    out[real] = back
     return out
 
 

@@ -38,7 +38,7 @@ PASSAGE = 240
 ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 50_000, 4, 500, 64
 _PART = 4096
 #: Bytes of text scored at once.
-SCORED_BYTES = 4 << 20
+SCORED_BYTES = 8 << 20
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class Vocabulary:
 
     def __init__(self, counts: dict[int, int], size: int):
         order = sorted(counts, key=lambda i: (-counts[i], i))
-        self.number = np.full(size, len(order), dtype=np.int64)
+        self.number = np.full(size, len(order), dtype=np.int32)
         self.number[order] = np.arange(len(order))
         self.other, self.end, self.start = len(order), len(order) + 1, len(order) + 2
         self.log_other = -np.log(max(1, size - len(order)))
@@ -142,8 +142,8 @@ def _scorer(definition: str, vocabulary: Vocabulary, model: dict, hashes: np.nda
         n_frequent, n_rare = np.bincount(text[frequent], minlength=n), np.bincount(text[rare], minlength=n)
         ids, lengths = encoder.ids(distinct, words, counts)
         inputs, targets = vocabulary.windows(ids, lengths)
-        log_p = np.concatenate([attention.log_probabilities(model, inputs[i:i + 256], targets[i:i + 256]).sum(axis=1)
-                                for i in range(0, len(inputs), 256)])
+        log_p = np.concatenate([attention.log_probabilities(model, inputs[i:i + 512], targets[i:i + 512]).sum(axis=1)
+                                for i in range(0, len(inputs), 512)])
         of = np.repeat(np.arange(n), -(-(lengths + 1) // attention.SCORED))
         others = np.bincount(np.repeat(np.arange(n), lengths), vocabulary.number[ids] == vocabulary.other, minlength=n)
         return [n_frequent + n_rare + 1, n_frequent, np.bincount(text, log, minlength=n),
