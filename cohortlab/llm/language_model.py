@@ -36,6 +36,8 @@ FREQUENT = 2_000_000
 #: Characters of the passage that each learning document gives to the model.
 PASSAGE = 240
 ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 50_000, 4, 500, 64
+#: More passes over few passages would learn them by heart.
+MOST_PASSES = 40
 _PART = 4096
 #: Bytes of text scored at once.
 SCORED_BYTES = 8 << 20
@@ -103,7 +105,8 @@ def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.
             if rows:
                 vocabulary, model = pickle.loads(sent.value)
                 inputs, targets = vocabulary.windows(np.concatenate(rows), np.array([len(r) for r in rows]))
-                steps = max(LEAST_STEPS, len(inputs) // BATCH)
+                once = len(inputs) // BATCH + 1  # steps that show every window once
+                steps = max(once, min(LEAST_STEPS, MOST_PASSES * once))
                 flat = _flat(attention.train(model, inputs, targets, steps, batch=BATCH, rate=0.02 / (1 + turn), seed=turn))
                 parts = np.append(flat, np.zeros(-len(flat) % _PART, np.float32)).reshape(-1, _PART)
                 yield pd.DataFrame({"part": np.arange(len(parts)), "numbers": list(parts)})
