@@ -4,9 +4,13 @@ Commands
 --------
 features         build the feature table with its stage tables under ``--out``
 export-features  write the feature table as CSV to ``--out``; print rows and AKI rate
+wide-extract     build the wide per-stay extract under ``--out``
+clean-wide       clean and label the wide extract; ``--out``/labelled.csv can be trained on
 train            prepare, select, fit the three classifiers, save the forest under ``--out``
 evaluate         retrain, score the holdout, write reports under ``--out``, print the summary
 ingest           clean chartevents and labevents into ``--out`` (clean + quarantine tables)
+
+With ``--target COLUMN``, ``train`` and ``evaluate`` take a headed CSV as ``--source``.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from cohortlab.session import build_session
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlab", description=__doc__.split("\n")[0])
-    parser.add_argument("command", choices=["features", "export-features", "train", "evaluate", "ingest"])
-    parser.add_argument("--source", required=True, help="folder holding the source tables (Parquet)")
+    parser.add_argument("command", choices=[
+        "features", "export-features", "wide-extract", "clean-wide", "train", "evaluate", "ingest"])
+    parser.add_argument("--source", required=True, help="folder holding the source tables (Parquet), or a CSV with --target")
+    parser.add_argument("--target", help="column of 0 and 1 in the CSV to train on")
     parser.add_argument("--out", required=True, help="output folder or file path")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] (default: from spark-submit)")
     args = parser.parse_args(argv)
@@ -39,17 +45,29 @@ def main(argv: list[str] | None = None) -> int:
         row = export_feature_matrix(spark, args.source, args.out).first()
         share = "none" if row.aki_positive_rate is None else f"{row.aki_positive_rate:.4f}"
         print(f"feature csv: {args.out}\nrows: {row.n_rows}\nshare with aki: {share}")
-    elif args.command == "train":
-        from cohortlab.plans.cohort import feature_table
-        from cohortlab.plans.training import train_classifiers
+    elif args.command == "wide-extract":
+        from cohortlab.plans.wide_extract import build_wide_extract
 
-        trained = train_classifiers(feature_table(spark, args.source), args.out.rstrip("/"))
-        print("features kept:", *trained.selected, sep="\n  ")
-        print(f"forest folder: {trained.forest_path}")
-    elif args.command == "evaluate":
-        from cohortlab.plans.training import evaluate_aki_classifiers
+        print(f"stays in the extract: {build_wide_extract(spark, args.source, args.out).count()}")
+    elif args.command == "clean-wide":
+        from cohortlab.plans.notebook import clean_and_label_wide
 
-        evaluate_aki_classifiers(spark, args.source, args.out).show(truncate=False)
+        clean_and_label_wide(spark, args.source, args.out.rstrip("/")).groupBy("AKI_diagnosis").count().show()
+    elif args.command in ("train", "evaluate"):
+        from cohortlab.plans import training
+        from cohortlab.plans.cohort import feature_table
+
+        out = args.out.rstrip("/")
+        if args.target:
+            rows, columns = training.read_labelled_csv(spark, args.source, args.target), (training.CSV_ROW, training.TARGET)
+        else:
+            rows, columns = feature_table(spark, args.source), (training.KEY, training.LABEL)
+        if args.command == "train":
+            trained = training.train_classifiers(rows, out, key=columns[0], label=columns[1])
+            print("features kept:", *trained.selected, sep="\n  ")
+            print(f"forest folder: {trained.forest_path}")
+        else:
+            training.evaluate_classifiers(rows, out, *columns).show(truncate=False)
     elif args.command == "ingest":
         from cohortlab.plans.ingest import ingest_chartevents, ingest_labevents
 

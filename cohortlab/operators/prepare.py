@@ -162,8 +162,12 @@ def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:
     return counts.select(label, "n_class", (n / (c * F.col("n_class"))).alias("weight"))
 
 
-def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
-    return df.join(balanced_class_weights(df, label).select(label, F.col("weight").alias(weight_col)), label, "inner")
+def with_class_weights(df: DataFrame, label: str, weight_col: str) -> DataFrame:
+    """Add each row's class weight as one of a few literals, without a join on the label."""
+    weight = F.lit(None).cast("double")
+    for r in balanced_class_weights(df, label).collect():
+        weight = F.when(F.col(label) == F.lit(r[label]), F.lit(r["weight"])).otherwise(weight)
+    return df.withColumn(weight_col, weight)
 
 
 # ---------------------------------------------------------------- KNN imputation

@@ -14,6 +14,7 @@ queries are the stays scored in ``model_scores``; the training job uses its own
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,30 +24,35 @@ from pyspark.sql import functions as F
 from cohortlab.operators import metrics
 from cohortlab.operators import models as mdl
 from cohortlab.operators import prepare as prep
+from cohortlab.operators.profile import numeric_columns, text_columns
 from cohortlab.operators.ranking import rank_within
+from cohortlab.operators.saved_forest import Preprocessing, ScoringForest, columns_with_nulls
 from cohortlab.plans.cohort import feature_table
+from cohortlab.plans.notebook import clean_and_label_wide
 from cohortlab.session import checkpoint, new_run_dir
+from cohortlab.sources.csv import infer_csv
 from cohortlab.sources.tables import SourceTables
 
 KEY, LABEL = "icustay_id", "aki_flag"
+#: Row number and target of rows read from a CSV.
+CSV_ROW, TARGET = "csv_row", "csv_target"
 SEED = 42
+#: Column of the class weights; the space keeps it apart from features.
+WEIGHT = "class weight"
+#: Names that preparing and scoring give to columns of their own.
+TAKEN = ("kind", "draw", "row_id", "split", "fold", "features", "model", "label", "score", "prediction", "probability",
+         "rawprediction")
 
 
-def encode(features: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Drop identifiers and the outcome, one-hot encode; returns the frame and feature names."""
-    levels = prep.fit_one_hot(features, prep.CATEGORICAL_FEATURES)
-    kept = [c for c in features.columns if c not in ("subject_id", "hadm_id", "in_hospital_death")]
+def encode(features: DataFrame, key: str = KEY, label: str = LABEL) -> tuple[DataFrame, list[str], dict[str, list[str]]]:
+    """Drop identifiers and the outcome, one-hot encode text; returns frame, feature names and levels."""
+    kept = [key, label, *[c for c in features.columns if c not in (*prep.NON_FEATURES, key, label)]]
+    levels = prep.fit_one_hot(features, [c for c in text_columns(features) if c in kept[2:]])
     encoded = prep.apply_one_hot(features.select(*kept), levels)
-    feature_cols = [c for c in encoded.columns if c not in (KEY, LABEL)]
-    return encoded, feature_cols
+    return encoded, encoded.columns[2:], levels
 
 
-def columns_with_nulls(df: DataFrame, cols: list[str]) -> list[str]:
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return [c for i, c in enumerate(cols) if row[f"m{i}"] > 0]
-
-
-def impute(encoded: DataFrame, feature_cols: list[str], donor_keys: DataFrame | None = None) -> DataFrame:
+def impute(encoded: DataFrame, feature_cols: list[str], donor_keys: DataFrame | None = None, key: str = KEY) -> DataFrame:
     """KNN-impute every feature column that has gaps; the result is checkpointed.
 
     ``donor_keys`` (a one-column frame of keys) limits the donors and fallback means to
@@ -55,7 +61,7 @@ def impute(encoded: DataFrame, feature_cols: list[str], donor_keys: DataFrame |
     targets = columns_with_nulls(encoded, feature_cols)
     if not targets:
         return encoded
-    return checkpoint(prep.knn_impute(encoded, KEY, feature_cols, targets, k=5, donor_keys=donor_keys))
+    return checkpoint(prep.knn_impute(encoded, key, feature_cols, targets, k=5, donor_keys=donor_keys))
 
 
 @dataclass
@@ -63,6 +69,8 @@ class PreparedSets:
     """Outputs of the preparation job; ``train`` is oversampled, ``test`` is not."""
 
     feature_cols: list[str]
+    steps: Preprocessing
+    encoded: DataFrame
     imputed: DataFrame
     scaled: DataFrame
     split: DataFrame
@@ -70,27 +78,29 @@ class PreparedSets:
     test: DataFrame
 
 
-def prepare(features: DataFrame, test_size: float = 0.2, seed: int = SEED, fit_on: str = "all") -> PreparedSets:
+def prepare(features: DataFrame, test_size: float = 0.2, seed: int = SEED, fit_on: str = "all",
+            key: str = KEY, label: str = LABEL) -> PreparedSets:
     """Encode, impute, scale, split and oversample (see the module notes on ``fit_on``)."""
-    encoded, feature_cols = encode(checkpoint(features))
-    split = checkpoint(prep.stratified_split(encoded.select(KEY, LABEL), KEY, LABEL, test_size, seed))
+    encoded, feature_cols, levels = encode(checkpoint(features), key, label)
+    split = checkpoint(prep.stratified_split(encoded.select(key, label), key, label, test_size, seed))
     if fit_on == "train":
-        donor_keys = split.filter(F.col("split") == "train").select(KEY)
-        fit_rows = encoded.join(donor_keys, KEY, "left_semi")
+        donor_keys = split.filter(F.col("split") == "train").select(key)
+        fit_rows = encoded.join(donor_keys, key, "left_semi")
     elif fit_on == "all":
         donor_keys = None
         fit_rows = encoded
     else:
         raise ValueError("fit_on must be 'all' or 'train'")
-    imputed = impute(encoded, feature_cols, donor_keys)
-    stats = prep.fit_standardizer(imputed.join(fit_rows.select(KEY), KEY, "left_semi"), feature_cols)
+    imputed = impute(encoded, feature_cols, donor_keys, key)
+    stats = prep.fit_standardizer(imputed.join(fit_rows.select(key), key, "left_semi"), feature_cols)
     scaled = prep.apply_standardizer(imputed, stats)
-    labelled = scaled.join(split.select(KEY, "split"), KEY, "inner")
+    labelled = scaled.join(split.select(key, "split"), key, "inner")
     train = labelled.filter(F.col("split") == "train").drop("split")
     test = labelled.filter(F.col("split") == "test").drop("split")
-    oversampled = prep.smote(train, KEY, LABEL, feature_cols, k=5, seed=seed, draw_col="draw")
-    oversampled = checkpoint(rank_within(oversampled, [], ["kind", KEY, "draw"], "row_id"))
-    return PreparedSets(feature_cols, imputed, scaled, split, oversampled, test)
+    oversampled = prep.smote(train, key, label, feature_cols, k=5, seed=seed, draw_col="draw")
+    oversampled = checkpoint(rank_within(oversampled, [], ["kind", key, "draw"], "row_id"))
+    steps = Preprocessing(levels, feature_cols, {c: list(s) for c, s in stats.items()})
+    return PreparedSets(feature_cols, steps, encoded, imputed, scaled, split, oversampled, test)
 
 
 class FeatureModels:
@@ -106,7 +116,7 @@ class FeatureModels:
 
     @cached_property
     def encoded(self) -> tuple[DataFrame, list[str]]:
-        return encode(self.features)
+        return encode(self.features)[:2]
 
     @cached_property
     def imputed(self) -> DataFrame:
@@ -208,8 +218,8 @@ def knn_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def logistic_regression_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficients of the class-weighted L2 logistic regression (C = 1)."""
     train, _ = FeatureModels(spark, source_dir).held_out()
-    weighted = prep.with_class_weights(train, LABEL, "weight")
-    model = mdl.fit_logistic_regression(weighted, list(prep.NUMERIC_FEATURES), LABEL, "weight", c=1.0)
+    weighted = prep.with_class_weights(train, LABEL, WEIGHT)
+    model = mdl.fit_logistic_regression(weighted, list(prep.NUMERIC_FEATURES), LABEL, WEIGHT, c=1.0)
     rows = mdl.logistic_coefficients(model, list(prep.NUMERIC_FEATURES))
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -217,17 +227,17 @@ def logistic_regression_classifier(spark: SparkSession, source_dir: str) -> Data
 def random_forest_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class-weighted 100-tree forest scores for the held-out stays."""
     train, test = FeatureModels(spark, source_dir).held_out()
-    weighted = prep.with_class_weights(train, LABEL, "weight")
-    model = mdl.fit_random_forest(weighted, list(prep.NUMERIC_FEATURES), LABEL, "weight", trees=100, seed=SEED, key=KEY)
+    weighted = prep.with_class_weights(train, LABEL, WEIGHT)
+    model = mdl.fit_random_forest(weighted, list(prep.NUMERIC_FEATURES), LABEL, WEIGHT, trees=100, seed=SEED, key=KEY)
     return mdl.score_model(model, test, KEY, LABEL, "Random Forest").select(KEY, "label", "score", "prediction")
 
 
 def forest_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impurity importance of each feature in the class-weighted forest (sums to 1)."""
     train, _ = FeatureModels(spark, source_dir).held_out()
-    weighted = prep.with_class_weights(train, LABEL, "weight")
+    weighted = prep.with_class_weights(train, LABEL, WEIGHT)
     cols = list(prep.NUMERIC_FEATURES)
-    model = mdl.fit_random_forest(weighted, cols, LABEL, "weight", trees=100, seed=SEED, key=KEY)
+    model = mdl.fit_random_forest(weighted, cols, LABEL, WEIGHT, trees=100, seed=SEED, key=KEY)
     importances = model.stages[-1].featureImportances.toArray()
     return spark.createDataFrame([(c, float(v)) for c, v in zip(cols, importances)],
                                  "feature string, importance double")
@@ -250,9 +260,9 @@ def l1_logistic_select(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double, selected boolean")
 
 
-def _lasso(sets: PreparedSets, folds: int = 5) -> dict:
-    fold = F.pmod(F.xxhash64(F.lit(SEED), F.lit("fold"), F.col(KEY), F.col("draw")), F.lit(folds))
-    return mdl.lasso_cv(sets.train.withColumn("fold", fold), sets.feature_cols, LABEL, "fold")
+def _lasso(sets: PreparedSets, key: str = KEY, label: str = LABEL, folds: int = 5) -> dict:
+    fold = F.pmod(F.xxhash64(F.lit(SEED), F.lit("fold"), F.col(key), F.col("draw")), F.lit(folds))
+    return mdl.lasso_cv(sets.train.withColumn("fold", fold), sets.feature_cols, label, "fold")
 
 
 def lasso_cv_select(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,23 +281,27 @@ class TrainedModels:
     forest_path: str
 
 
-def train_classifiers(features: DataFrame, out_dir: str, seed: int = SEED) -> TrainedModels:
-    """Prepare, select features by LASSO, fit the three classifiers, save the forest, score the test set."""
-    sets = prepare(features, seed=seed)
-    selected = _lasso(sets)["selected"]
+def train_classifiers(features: DataFrame, out_dir: str, seed: int = SEED, key: str = KEY,
+                      label: str = LABEL) -> TrainedModels:
+    """Prepare, select features by LASSO, fit the three classifiers, save the forest, score the test set.
+
+    The forest is saved with its preprocessing, so ``ScoringForest.load`` can score raw rows.
+    """
+    sets = prepare(features, seed=seed, key=key, label=label)
+    selected = _lasso(sets, key, label)["selected"]
     if not selected:
         raise ValueError("LASSO selected no feature")
-    train = prep.with_class_weights(sets.train, LABEL, "weight")
-    forest = mdl.fit_random_forest(train, selected, LABEL, "weight", trees=100, seed=seed, key=KEY)
+    train = prep.with_class_weights(sets.train, label, WEIGHT)
+    forest = mdl.fit_random_forest(train, selected, label, WEIGHT, trees=100, seed=seed, key=key)
     forest_path = f"{out_dir}/models/random_forest"
-    forest.write().overwrite().save(forest_path)
+    ScoringForest(sets.steps, sets.encoded.select(key, *sets.feature_cols), forest, key).save(forest_path)
     # Scores only need a converged model, not coefficients to ten digits.
-    logit = mdl.fit_logistic_regression(train, selected, LABEL, "weight", c=1.0, tol=1e-6)
+    logit = mdl.fit_logistic_regression(train, selected, label, WEIGHT, c=1.0, tol=1e-6)
     test = sets.test
     scored = (
-        mdl.score_model(forest, test, KEY, LABEL, "Random Forest")
-        .unionByName(mdl.score_model(logit, test, KEY, LABEL, "Logistic Regression"))
-        .unionByName(mdl.knn_scores(test, sets.train, KEY, LABEL, selected, 5, "KNN", train_key="row_id"))
+        mdl.score_model(forest, test, key, label, "Random Forest")
+        .unionByName(mdl.score_model(logit, test, key, label, "Logistic Regression"))
+        .unionByName(mdl.knn_scores(test, sets.train, key, label, selected, 5, "KNN", train_key="row_id"))
     )
     scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
     spark = features.sparkSession
@@ -300,11 +314,52 @@ def train_aki_classifiers(spark: SparkSession, source_dir: str, out_dir: str | N
     return train_classifiers(feature_table(spark, source_dir), out).scored
 
 
+def evaluate_classifiers(features: DataFrame, out_dir: str, key: str = KEY, label: str = LABEL) -> DataFrame:
+    """Train, score the holdout once, write confusion matrices and ROC points, summarise."""
+    scored = train_classifiers(features, out_dir, key=key, label=label).scored
+    metrics.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrices")
+    metrics.roc_curve(scored).write.mode("overwrite").parquet(f"{out_dir}/roc_points")
+    return metrics.summary_metrics(scored)
+
+
 def evaluate_aki_classifiers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Retrain, score the holdout once, write confusion matrices and ROC points, summarise."""
+    """Holdout AUC, accuracy, precision, recall and F1 of the three classifiers on the feature table."""
     out = (out_dir or new_run_dir(spark, "evaluation")).rstrip("/")
-    trained = train_classifiers(feature_table(spark, source_dir), out)
-    scored = trained.scored
-    metrics.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out}/confusion_matrices")
-    metrics.roc_curve(scored).write.mode("overwrite").parquet(f"{out}/roc_points")
-    return metrics.summary_metrics(scored)
+    return evaluate_classifiers(feature_table(spark, source_dir), out)
+
+
+def read_labelled_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Rows of any headed CSV for training: types are inferred and ``CSV_ROW`` numbers the rows.
+
+    Repeated rows stay. Columns without any value and anything that isn't a number or text are
+    left out or read as text; dots in names become underscores. Rows need a target of 0 or 1.
+    """
+    rows = checkpoint(infer_csv(spark, path))
+    if target not in rows.columns:
+        raise ValueError(f"{path} has no column {target}")
+    filled = rows.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(rows.columns)]).first()
+    numeric = numeric_columns(rows)
+    names = {c: re.sub("[.`]", "_", c) + "_" * (c.lower() in TAKEN) for c in rows.columns}
+    used = [F.col(f"`{c}`").cast("double" if c in numeric else "string").alias(names[c])
+            for i, c in enumerate(rows.columns) if filled[f"n{i}"] and c != target]
+    label = F.col(f"`{target}`").cast("int").alias(TARGET)
+    wrong = rows.where(~F.coalesce(label.isin(0, 1), F.lit(False))).count()
+    if wrong:
+        raise ValueError(f"{wrong} rows of {path} have a {target} other than 0 and 1")
+    rows = rows.select(*used, label)
+    return rank_within(rows, [], rows.columns, CSV_ROW)
+
+
+def evaluate_from_csv(spark: SparkSession, path: str, target: str, out_dir: str) -> DataFrame:
+    """Train the three classifiers from a CSV and report their holdout metrics.
+
+    The scored holdout rows and the forest are kept under ``out_dir``.
+    """
+    return evaluate_classifiers(read_labelled_csv(spark, path, target), out_dir, CSV_ROW, TARGET)
+
+
+def train_evaluate_from_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and label the wide extract, then train and evaluate from the CSV that this exports."""
+    out = (out_dir or new_run_dir(spark, "csv-training")).rstrip("/")
+    clean_and_label_wide(spark, source_dir, f"{out}/cleaned")
+    return evaluate_from_csv(spark, f"{out}/cleaned/labelled.csv", "AKI_diagnosis", out)

@@ -9,6 +9,8 @@ Spark prunes everything else at the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,6 +98,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
+def read_extract(spark: SparkSession, source_dir: str, name: str, required: Iterable[str]) -> DataFrame:
+    """Read those declared columns that a table has, failing if a required one is missing."""
+    df = spark.read.parquet(table_path(source_dir, name))
+    wanted = set(required)
+    declared = T.StructType([f for f in SCHEMAS[name].fields if f.name in wanted or f.name in df.columns])
+    check_schema(df.schema, declared, name)
+    return df.select(*declared.fieldNames())
+
+
 class SourceTables:
     """Lazy accessor for the source tables of one folder: ``SourceTables(spark, d).labevents``."""
 

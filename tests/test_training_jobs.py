@@ -88,7 +88,7 @@ def _nan_euclid(a, b):
 
 
 def test_knn_impute_equals_brute_force(spark, sf01):
-    encoded, cols = jobs.encode(feature_table(spark, sf01))
+    encoded, cols, _ = jobs.encode(feature_table(spark, sf01))
     pdf = encoded.toPandas().sort_values("icustay_id").reset_index(drop=True)
     got = {r.icustay_id: r for r in prep.knn_impute(encoded, "icustay_id", cols, ["weight_kg", "gcs_first"], k=5).collect()}
     x = pdf[cols].to_numpy(dtype=float)
