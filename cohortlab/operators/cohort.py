@@ -68,8 +68,7 @@ def build_cohort(diagnoses: DataFrame, stays: DataFrame,
 
     One row per qualifying admission that has a stay, with columns
     ``subject_id, hadm_id, icustay_id, intime, outtime``.  ``keep_duplicates=True``
-    reproduces the original scripts' fan-out instead: one row per distinct matching
-    inclusion code of the admission.
+    gives one row per distinct matching inclusion code of the admission.
     """
     include = list(include)
     candidates = stays.select(*COHORT_COLUMNS)

@@ -101,8 +101,7 @@ def demographics_vitals(patients: DataFrame, admissions: DataFrame, chartevents:
                         cohort: DataFrame, keep_duplicates: bool = False) -> DataFrame:
     """Adult demographics per cohort stay with first weight and first GCS (NULL if none).
 
-    ``keep_duplicates=True`` reproduces the original script, which joined the cohort a
-    second time on the admission: c cohort rows of one admission give c * c rows.
+    ``keep_duplicates=True`` joins the cohort a second time on the admission: c cohort rows of one admission give c * c rows.
     """
     demo = demographics(patients, admissions, cohort)
     if keep_duplicates:

@@ -27,9 +27,9 @@ def _write_clean_and_quarantine(flagged: DataFrame, columns: list[str], out: str
     (
         clean.repartitionByRange(parts, "itemid", "charttime", "row_id")
         .sortWithinPartitions("itemid", "charttime", "row_id")
-        .write.mode("overwrite").partitionBy("itemid").parquet(f"{out}/clean")
+        .write.partitionBy("itemid").parquet(f"{out}/clean")
     )
-    flagged.filter(F.col("reason").isNotNull()).select(*columns, "reason").write.mode("overwrite").parquet(
+    flagged.filter(F.col("reason").isNotNull()).select(*columns, "reason").write.parquet(
         f"{out}/quarantine"
     )
     return spark.read.parquet(f"{out}/clean").select(*columns)

@@ -1,9 +1,9 @@
 """Preparation, training and evaluation jobs on the model-ready feature table.
 
-Preparation follows the project's order: drop identifiers, one-hot encode the four
+Preparation has this order: drop identifiers, one-hot encode the four
 categorical features, fill missing values from the five nearest stays, z-score every
 feature, split 80/20 with exact class quotas, and oversample the minority class of the
-training set with SMOTE.  As in the original study, imputation and scaling are fitted
+training set with SMOTE.  By default, imputation and scaling are fitted
 on all rows before the split (``fit_on="all"``); ``fit_on="train"`` fits them on the
 training rows only, which avoids leaking the test rows into the features.
 
@@ -202,7 +202,7 @@ def prepare_training_sets(spark: SparkSession, source_dir: str, out_dir: str | N
                             *sets.feature_cols)
     out = (out_dir or new_run_dir(spark, "prepared")).rstrip("/")
     both = train.unionByName(test)
-    both.write.mode("overwrite").parquet(f"{out}/training_sets")
+    both.write.parquet(f"{out}/training_sets")
     return spark.read.parquet(f"{out}/training_sets")
 
 
@@ -303,7 +303,7 @@ def train_classifiers(features: DataFrame, out_dir: str, seed: int = SEED, key:
         .unionByName(mdl.score_model(logit, test, key, label, "Logistic Regression"))
         .unionByName(mdl.knn_scores(test, sets.train, key, label, selected, 5, "KNN", train_key="row_id"))
     )
-    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    scored.write.parquet(f"{out_dir}/scored")
     spark = features.sparkSession
     return TrainedModels(spark.read.parquet(f"{out_dir}/scored"), selected, forest_path)
 
@@ -317,8 +317,8 @@ def train_aki_classifiers(spark: SparkSession, source_dir: str, out_dir: str | N
 def evaluate_classifiers(features: DataFrame, out_dir: str, key: str = KEY, label: str = LABEL) -> DataFrame:
     """Train, score the holdout once, write confusion matrices and ROC points, summarise."""
     scored = train_classifiers(features, out_dir, key=key, label=label).scored
-    metrics.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrices")
-    metrics.roc_curve(scored).write.mode("overwrite").parquet(f"{out_dir}/roc_points")
+    metrics.confusion_matrix(scored).write.parquet(f"{out_dir}/confusion_matrices")
+    metrics.roc_curve(scored).write.parquet(f"{out_dir}/roc_points")
     return metrics.summary_metrics(scored)
 
 

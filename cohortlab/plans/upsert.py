@@ -5,9 +5,8 @@ of a stay is computed from that admission's diagnoses, stays, labs and charts an
 patient's demographics.  So an increment is handled by recomputing the feature rows of
 the touched admissions from the sources received so far, then merging them into the
 target keyed by ``icustay_id``: changed stays are updated, new stays inserted, and
-stays of touched admissions that no longer qualify deleted.  Each merge writes the
-snapshot for its increment number, so re-running an increment, or restarting after a
-stop mid-increment, leaves the same target.
+stays of touched admissions that no longer qualify deleted.  Re-running an increment, or
+restarting after a stop mid-increment, leaves the same target.
 """
 
 from __future__ import annotations
@@ -21,35 +20,15 @@ from cohortlab.sources.tables import FrameTables, SourceTables
 FEATURE_KEY = ["icustay_id"]
 
 
-def touched_sources(spark: SparkSession, sources: SourceTables, touched: DataFrame) -> FrameTables:
-    """The sources restricted to the touched admissions (``hadm_id``) and their patients."""
-    adm = touched.select("hadm_id").distinct()
-    subjects = sources.admissions.join(adm, "hadm_id", "left_semi").select("subject_id").distinct()
-    return FrameTables(spark, {
-        "patients": sources.patients.join(subjects, "subject_id", "left_semi"),
-        "admissions": sources.admissions.join(adm, "hadm_id", "left_semi"),
-        "icustays": sources.icustays.join(adm, "hadm_id", "left_semi"),
-        "diagnoses_icd": sources.diagnoses_icd.join(adm, "hadm_id", "left_semi"),
-        "labevents": sources.labevents.join(adm, "hadm_id", "left_semi"),
-        "chartevents": sources.chartevents.join(adm, "hadm_id", "left_semi"),
-    })
-
-
 def merge_increment(spark: SparkSession, target: KeyedTable, increment_id: int, sources: SourceTables,
                     touched: DataFrame) -> None:
-    """Recompute the touched admissions' feature rows and merge them into ``target``.
+    """Recompute the feature rows of the touched admissions (``hadm_id``) and merge them into ``target``.
 
     ``sources`` must hold every row received so far for the touched admissions (other
     rows are ignored); when events arrive with their admission that is the increment.
     """
-    fresh = FeaturePipeline(touched_sources(spark, sources, touched)).features
-    merge_features(target, increment_id, fresh, touched)
-
-
-def merge_features(target: KeyedTable, increment_id: int, fresh: DataFrame, touched: DataFrame) -> None:
-    """Merge recomputed feature rows of the touched admissions into ``target``.
-
-    Stays of touched admissions that are absent from ``fresh`` are deleted; the others
-    are inserted or replaced.
-    """
-    target.merge(increment_id, fresh, delete_matching=(touched, ["hadm_id"]))
+    stays = sources.icustays.join(touched.select("hadm_id"), "hadm_id", "left_semi")
+    others = ("patients", "admissions", "diagnoses_icd", "labevents", "chartevents")
+    # Every step starts from the stays, so the other tables need no filter of their own.
+    fresh = FeaturePipeline(FrameTables(spark, {"icustays": stays} | {name: sources.table(name) for name in others})).features
+    target.merge(increment_id, fresh, delete_keys=stays.select("icustay_id"))

@@ -1,21 +1,25 @@
-"""A keyed Parquet table updated by idempotent merges, one snapshot per batch.
+"""A keyed Parquet table kept current by appended changes, exactly once across restarts.
 
-Streaming sinks and incremental feature refreshes need "merge these rows by key,
-delete those keys" with exactly-once results across restarts.  Without a table format
-that offers ``MERGE``, each merge here writes a complete new snapshot
-``<root>/v=<batch>`` from the previous snapshot and the changes.  Re-running batch ``b``
-rewrites ``v=b`` from the same previous snapshot, so a replay after a crash gives the
-same table; readers take the highest committed snapshot.  Where a transactional table
-format is available, its ``MERGE INTO`` does the same job in place.
+Streaming sinks and incremental refreshes need "put these rows by key, delete those keys".
+Each merge appends one folder with its rows and delete marks and then a marker that commits
+it; readers take the newest row of each key. Nothing is rewritten or removed. A batch that is
+run again, after a stop or with corrected rows, adds the same keys under the same batch number
+and so leaves the same table. Now and then a merge also writes the newest row of every key, from
+which readers start. One writer at a time; where a transactional table format is available,
+its ``MERGE INTO`` does the same job in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_COMMITTED = "_COMMITTED"
+#: Merges between two folders that hold every key.
+COMPACT_EVERY = 20
+_MARKS = ("_batch", "_commit", "_kept")
 
 
 class KeyedTable:
@@ -24,50 +28,48 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.key = list(key)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+    def _path(self, path: str):
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
 
-    def versions(self) -> list[int]:
-        """Committed snapshot numbers, ascending (one listing call)."""
-        fs, path = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/{_COMMITTED}"))
-        if found is None:
-            return []
-        return sorted(int(st.getPath().getParent().getName()[2:]) for st in found)
+    def _commits(self) -> list[tuple[int, str, str]]:
+        """Number, kind ('all' or 'some' keys) and folder of each commit, oldest first."""
+        fs, markers = self._path(f"{self.root}/commits/*")
+        names = [status.getPath().getName() for status in fs.globStatus(markers) or []]
+        return sorted((int(n.split(".")[0]), n.split(".")[1], n) for n in names)
 
-    def snapshot(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v={version:020d}")
+    def _commit(self, rows: DataFrame, number: int, kind: str) -> None:
+        name = f"{number:012d}.{kind}.{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/data/{name}")
+        fs, marker = self._path(f"{self.root}/commits/{name}")
+        fs.create(marker, False).close()
+
+    def _newest(self, commits: list[tuple[int, str, str]]) -> DataFrame:
+        """The newest row or delete mark of every key."""
+        start = max((i for i, (_, kind, _) in enumerate(commits) if kind == "all"), default=0)
+        rows = self.spark.read.parquet(*[f"{self.root}/data/{name}" for _, _, name in commits[start:]])
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), F.struct(*_MARKS)).alias("row"))
+        return newest.select("row.*")
 
     def latest(self, schema: str | None = None) -> DataFrame | None:
-        vs = self.versions()
-        if not vs:
+        """The current rows; before the first merge an empty table of ``schema``, or None."""
+        commits = self._commits()
+        if not commits:
             return self.spark.createDataFrame([], schema) if schema else None
-        return self.snapshot(vs[-1])
+        return self._newest(commits).where("_kept").drop(*_MARKS)
+
+    def merge(self, batch_id: int, upserts: DataFrame, delete_keys: DataFrame | None = None) -> None:
+        """Put ``upserts`` by key and delete those of ``delete_keys`` that aren't among them."""
+        commits = self._commits()
+        number = commits[-1][0] + 1 if commits else 0
 
-    def merge(self, batch_id: int, upserts: DataFrame, delete_keys: DataFrame | None = None,
-              delete_matching: tuple[DataFrame, Sequence[str]] | None = None) -> None:
-        """Write snapshot ``batch_id`` = previous snapshot minus changed/deleted rows, plus upserts.
+        def mark(rows: DataFrame, kept: bool) -> DataFrame:
+            values = (F.lit(batch_id).cast("long"), F.lit(number).cast("long"), F.lit(kept))
+            return rows.select("*", *[v.alias(m) for v, m in zip(values, _MARKS, strict=True)])
 
-        ``delete_keys`` removes rows by key; ``delete_matching = (frame, columns)`` removes
-        rows whose ``columns`` match a row of ``frame`` (e.g. every stay of an admission).
-        """
-        previous = [v for v in self.versions() if v < batch_id]
-        new = upserts
-        if previous:
-            base = self.snapshot(previous[-1])
-            changed = upserts.select(*self.key)
-            if delete_keys is not None:
-                changed = changed.unionByName(delete_keys.select(*self.key))
-            base = base.join(changed, self.key, "left_anti")
-            if delete_matching is not None:
-                frame, cols = delete_matching
-                base = base.join(frame.select(*cols).distinct(), list(cols), "left_anti")
-            new = base.select(*upserts.columns).unionByName(upserts)
-        target = f"{self.root}/v={batch_id:020d}"
-        new.write.mode("overwrite").parquet(target)
-        fs, _ = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{_COMMITTED}"), True).close()
+        changes = mark(upserts, True)
+        if delete_keys is not None:
+            changes = changes.unionByName(mark(delete_keys.select(*self.key), False), allowMissingColumns=True)
+        self._commit(changes, number, "some")
+        if (number + 1) % COMPACT_EVERY == 0:
+            self._commit(self._newest(self._commits()), number + 1, "all")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 def materialize_stage(df: DataFrame, path: str, order_by: Iterable[str] = (),
                       fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (sorted by ``order_by``) and read it back."""
+    """Write ``df`` at ``path``, where nothing may be yet, sorted by ``order_by``, and read it back."""
     order = list(order_by)
     out = df.orderBy(*order) if order else df
-    out.write.mode("overwrite").format(fmt).save(path)
+    out.write.format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
