@@ -1,4 +1,5 @@
 import corpus_pipeline
+from cohortlab.session import checkpoint
 from tests.llm.samples import ODD, documents
 
 
@@ -8,7 +9,7 @@ def test_every_stage_keeps_the_columns_and_decides(spark, sf01, tokenizer_json):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         following = stage(spark, docs, sf01)
         assert following.columns == docs.columns, name
-        docs = following.localCheckpoint()  # tests run in one process
+        docs = checkpoint(following)
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] != sizes[4]
     assert corpus_pipeline.run(spark, sf01).count() == sizes[4]
