@@ -1,8 +1,8 @@
 """Score texts with a causal self-attention model over subword ids, and with word frequencies.
 
-Learning documents give all their words to the frequency table and one passage each to the
-model. The model is trained in rounds: every task improves a copy on its share of the passages,
-and the copies are averaged. Scoring cuts whole texts into overlapping windows in which each
+Learning documents give all their words to the frequency table and all their subwords to the
+model, in consecutive passages. The model is trained in rounds: every task improves a copy on
+its share of the passages, and the copies are averaged. Each passage serves one round. Scoring cuts whole texts into overlapping windows in which each
 subword is scored once, with the ones before it as context.
 
 The frequency table may hold any number of words. Words frequent enough that there can't be
@@ -33,9 +33,9 @@ from cohortlab.session import new_run_dir
 from cohortlab.sources.stage import materialize_stage
 
 FREQUENT = 2_000_000
-#: Characters of the passage that each learning document gives to the model.
-PASSAGE = 240
-ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 50_000, 4, 500, 64
+#: Subwords of a passage, whole windows of them. All but a text's first also repeat the window before, as context.
+PASSAGE = 32 * attention.SCORED
+ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 4096, 4, 500, 64
 #: More passes over few passages would learn them by heart.
 MOST_PASSES = 40
 _PART = 4096
@@ -63,13 +63,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Numbers of the subwords that occur in passages by falling frequency, of all others, and of the end."""
+    """Numbers of the subwords that occur in learning texts by falling frequency, of all others, and of the end."""
 
     def __init__(self, counts: dict[int, int], size: int):
         order = sorted(counts, key=lambda i: (-counts[i], i))
-        self.number = np.full(size, len(order), dtype=np.int32)
-        self.number[order] = np.arange(len(order))
         self.other, self.end, self.start = len(order), len(order) + 1, len(order) + 2
+        self.number = np.full(size + 1, self.other, dtype=np.int32)
+        self.number[order] = np.arange(len(order))
+        self.number[size] = self.end
         self.log_other = -np.log(max(1, size - len(order)))
         self.counts = np.array([*(counts[i] for i in order), 1, 1], dtype=float)
 
@@ -78,6 +79,39 @@ class Vocabulary:
         ends = np.cumsum(counts)
         return attention.windows(np.insert(self.number[ids], ends, self.end), counts + 1, self.start)
 
+    def passage_windows(self, passages: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same windows from passages, each the ``at``-th of its text."""
+        kind = np.min_scalar_type(len(self.number) - 1)
+        lengths = np.array([len(p) for p in passages]) // kind.itemsize
+        inputs, targets = attention.windows(self.number[np.frombuffer(b"".join(passages), kind)], lengths, self.start)
+        n = -(-lengths // attention.SCORED)
+        own = np.ones(len(inputs), dtype=bool)
+        own[(np.cumsum(n) - n)[at > 0]] = False
+        return inputs[own], targets[own]
+
+
+def cut_passages(ids: np.ndarray, lengths: np.ndarray, end: int) -> list[list[bytes]]:
+    """The consecutive passages of each text, whose ids are followed by ``end``, the largest number that occurs."""
+    ends = np.cumsum(lengths)
+    packed = np.insert(ids, ends, end).astype(np.min_scalar_type(end))
+    texts = np.split(packed, (ends + np.arange(1, len(ends) + 1))[:-1])
+    return [[t[max(0, i - attention.SCORED):i + PASSAGE].tobytes() for i in range(0, len(t), PASSAGE)] for t in texts]
+
+
+def count_subwords(passages: DataFrame, size: int) -> dict[int, int]:
+    """How often each subword under ``size`` occurs in the texts of ``passages(at, ids)``."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            for at, ids in zip(batch["at"], batch["ids"], strict=True):
+                own = np.frombuffer(ids, np.min_scalar_type(size))[attention.SCORED if at else 0:]
+                np.add.at(sums, own, 1)
+        some = np.flatnonzero(sums[:size])
+        yield pd.DataFrame({"id": some, "n": sums[some]})
+
+    found = passages.select("at", "ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return {r["id"]: r["n"] for r in found.collect()}
+
 
 def _flat(model: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([v.ravel() for v in model.values()])
@@ -90,10 +124,13 @@ def _shaped(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarr
 
 
 def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.ndarray]]:
-    """Train on ``passages(ids, turn)``, the turn being the round that a passage serves. The driver gets the averaged model and a count for each subword."""
+    """Train on ``passages(at, ids, turn)``: place in the text, subwords, and the round that the passage serves.
+
+    The driver gets the averaged model and a count for each subword.
+    """
     spark = passages.sparkSession
     size = word_encoder(definition).vocabulary_size
-    counts = {r["id"]: r["count"] for r in passages.select(F.explode("ids").alias("id")).groupBy("id").count().collect()}
+    counts = count_subwords(passages, size)
     vocabulary = Vocabulary(counts, size)
     model = attention.new_model(vocabulary.counts)
     tasks = max(LEAST_TASKS, -(-passages.count() // PASSAGES_PER_TASK))
@@ -101,17 +138,17 @@ def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.
         sent = spark.sparkContext.broadcast(pickle.dumps((vocabulary, model)))
 
         def improve(batches: Iterator[pd.DataFrame], sent=sent, turn=turn) -> Iterator[pd.DataFrame]:
-            rows = [ids for batch in batches for ids in batch["ids"]]
+            rows = [row for batch in batches for row in zip(batch["at"], batch["ids"], strict=True)]
             if rows:
                 vocabulary, model = pickle.loads(sent.value)
-                inputs, targets = vocabulary.windows(np.concatenate(rows), np.array([len(r) for r in rows]))
+                inputs, targets = vocabulary.passage_windows([ids for _, ids in rows], np.array([at for at, _ in rows]))
                 once = len(inputs) // BATCH + 1  # steps that show every window once
                 steps = max(once, min(LEAST_STEPS, MOST_PASSES * once))
                 flat = _flat(attention.train(model, inputs, targets, steps, batch=BATCH, rate=0.02 / (1 + turn), seed=turn))
                 parts = np.append(flat, np.zeros(-len(flat) % _PART, np.float32)).reshape(-1, _PART)
                 yield pd.DataFrame({"part": np.arange(len(parts)), "numbers": list(parts)})
 
-        share = passages.where(F.col("turn") == turn).select("ids").repartition(tasks)
+        share = passages.where(F.col("turn") == turn).select("at", "ids").repartition(tasks)
         trained = share.mapInPandas(improve, "part int, numbers array<float>")
         mean = trained.groupBy("part").agg(vector_to_array(Summarizer.mean(array_to_vector("numbers"))).alias("mean"))
         parts = sorted(mean.collect())
@@ -176,17 +213,15 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, *, id_co
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n, v = total["n"] + n_docs, total["v"] + (n_docs > 0)
 
-    room = F.greatest(F.lit(1), F.length("text") - PASSAGE)
-    passage = F.substring("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(PASSAGE)).alias("passage")
-    ids = T.StructType().add("ids", T.ArrayType(T.IntegerType()))
+    added = T.StructType().add("passages", T.ArrayType(T.BinaryType()))
 
     def encoder() -> Callable[[list[str | None]], list]:
         def encode(texts: list[str | None]) -> list:
-            found, lengths = word_encoder(sent.value).encode(texts)
-            return [np.split(found, np.cumsum(lengths)[:-1])]
+            encoder = word_encoder(sent.value)
+            return [cut_passages(*encoder.encode(texts), encoder.vocabulary_size)]
         return encode
 
-    passages = annotate(learning.select(passage), "passage", ids, encoder, [], chunk=SCORED_BYTES)
+    passages = annotate(learning, "text", added, encoder, []).select(F.posexplode("passages").alias("at", "ids"))
     passages = passages.withColumn("turn", F.monotonically_increasing_id() % ROUNDS)
     passages = materialize_stage(passages, f"{root}/passages")
     vocabulary, model = fit(passages, definition)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm import attention, language_model
 from cohortlab.llm.language_model import score_texts
 from cohortlab.llm.queries import language_model_scores
+from cohortlab.llm.tokens import WordEncoder
 from tests.llm.samples import ODD, documents
 from tests.llm.test_simhash import lower_ascii
 
@@ -46,6 +47,24 @@ def test_odd_and_empty_tables(spark, tokenizer_json):
     assert {r.n_known for r in unknown} == {0} and all(np.isfinite(r.score) for r in unknown)
 
 
+def test_long_texts_are_learnt_whole(spark, tokenizer_json, monkeypatch):
+    with open(tokenizer_json, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    texts = [" ".join(f"word{i} of {i * i}" for i in range(n)) for n in (0, 3, 2000)]
+    fitted, fit = [], language_model.fit
+    monkeypatch.setattr(language_model, "fit", lambda *a: fitted.append(fit(*a)) or fitted[0])
+    docs = documents(spark, [(i, t, "a", 1) for i, t in enumerate(texts)])
+    assert score_texts(docs, F.lit(False), tokenizer_json).count() == 3
+    ids, lengths = encoder.encode(texts)
+    vocabulary = fitted[0][0]
+    assert sorted(vocabulary.counts[:-2]) == sorted(Counter(ids.tolist()).values())
+    passages = language_model.cut_passages(ids, lengths, encoder.vocabulary_size)
+    assert len(passages[2]) > 2
+    at = np.concatenate([np.arange(len(p)) for p in passages])
+    got, want = vocabulary.passage_windows([p for ps in passages for p in ps], at), vocabulary.windows(ids, lengths)
+    assert all(np.array_equal(g, w) for g, w in zip(got, want, strict=True))
+
+
 def small_model():
     rng = np.random.default_rng(1)
     model = attention.new_model(np.array([9.0, 7, 5, 3, 2, 1, 1]))
