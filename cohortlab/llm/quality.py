@@ -7,6 +7,9 @@ Documents are sampled in proportion to their ratio by Gumbel top-k: the k larges
 ratio and Gumbel noise are kept. k is the number of documents above the log ratio that tells
 good from bad labels best, or what the caller says.
 
+Toxic documents differ from others in a few words only, which hardly change that ratio. So they
+are told by n-grams that stand out in documents labelled toxic, and are never kept.
+
 Null and empty texts have ratio 0. Documents of equal id and text are kept or rejected alike,
 as ties are. Without good or without bad labels, every document is kept.
 """
@@ -35,6 +38,9 @@ LENGTH, NEUTRAL = 100.0, 10.0
 LABELLED = 50_000
 #: Good documents wrongly rejected weigh as much as this many bad ones wrongly kept.
 KEEP_GOOD = 3.0
+#: Labelled toxic documents that an n-gram must occur in to stand out, the log of how much more often
+#: than by chance, and the distance from chance in standard deviations.
+TOXIC_DOCS, TOXIC_RATIO, TOXIC_DEVIATIONS = 3, 1.0, 5.0
 
 _SPACE, _WORD, _MARK = 0, 1, 2
 _KIND = np.full(256, _WORD, dtype=np.uint8)
@@ -64,14 +70,19 @@ def ngram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return (found % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([text, text[1:][inside]])
 
 
-def count_ngrams(docs: DataFrame, text_col: str, target_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """n-grams by bucket in the target documents and in all; ``BUCKETS`` sums reach the driver."""
+def count_ngrams(docs: DataFrame, text_col: str, target_col: str, once: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """n-grams by bucket in the target documents and in all; ``BUCKETS`` sums reach the driver.
+
+    With ``once``, a bucket counts once for each document.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
                 buckets, text = ngram_buckets(part.column(0).to_pylist())
+                if once:
+                    text, buckets = np.divmod(np.unique(text * BUCKETS + buckets), BUCKETS)
                 target = part.column(1).to_numpy(zero_copy_only=False)[text]
                 sums += [np.bincount(buckets[target], minlength=BUCKETS), np.bincount(buckets, minlength=BUCKETS)]
         some = np.flatnonzero(sums[1])
@@ -92,6 +103,15 @@ def log_ratios(target: np.ndarray, every: np.ndarray) -> np.ndarray:
     return np.log((target + SMOOTHING) / (every * target.sum() / every.sum() + SMOOTHING))
 
 
+def toxic_weights(toxic: np.ndarray, every: np.ndarray, share: float) -> np.ndarray:
+    """Log ratio of the buckets that stand out in toxic documents, which are ``share`` of all; 0 for the others."""
+    if not 0 < share < 1:
+        return np.zeros(BUCKETS)
+    ratio = np.log((toxic + share) / (every + 1) / share)
+    deviations = (toxic - every * share) / np.sqrt(every * share * (1 - share) + 0.01)
+    return np.where((toxic >= TOXIC_DOCS) & (ratio > TOXIC_RATIO) & (deviations > TOXIC_DEVIATIONS), ratio, 0)
+
+
 def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
     """The score up to which rejecting makes the fewest weighted errors on labelled rows."""
     if good.all() or not good.any():
@@ -105,33 +125,42 @@ def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
 
 def resample(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
              keep: int | None = None, seed: int = 11) -> DataFrame:
-    """Id, log_weight and kept for each document; ``labels`` has the id and the boolean ``good``."""
+    """Id, log_weight and kept for each document; ``labels`` has the id, the boolean ``good`` and, if known, ``toxic``."""
     spark = docs.sparkSession
-    sample = (labels.where(F.col("good").isNotNull()).dropDuplicates([id_col])
-              .orderBy(F.xxhash64(id_col), id_col).limit(LABELLED).select(id_col, "good"))
+    if "toxic" not in labels.columns:
+        labels = labels.withColumn("toxic", F.lit(None).cast("boolean"))
+    sample = (labels.where("good IS NOT NULL OR toxic IS NOT NULL").dropDuplicates([id_col])
+              .orderBy(F.xxhash64(id_col), id_col).limit(LABELLED).select(id_col, "good", "toxic"))
     sample = materialize_stage(sample, new_run_dir(spark, "labelled"))
     marked = docs.select(id_col, text_col).join(F.broadcast(sample), id_col, "left")
     target, every = count_ngrams(marked.withColumn("target", F.coalesce("good", F.lit(False))), text_col, "target")
-    ratios = spark.sparkContext.broadcast(log_ratios(target, every))
+    judged = marked.where("toxic IS NOT NULL")
+    share = judged.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    toxic = toxic_weights(*count_ngrams(judged, text_col, "toxic", once=True), share)
+    ratios = spark.sparkContext.broadcast((log_ratios(target, every), toxic))
 
     def scorer() -> Callable[[list[str | None]], list]:
         def score(texts: list[str | None]) -> list:
             buckets, text = ngram_buckets(texts)
             n = np.bincount(text, minlength=len(texts))
-            return [LENGTH * np.bincount(text, ratios.value[buckets], minlength=len(texts)) / (n + NEUTRAL)]
+            good, toxic = (np.bincount(text, r[buckets], minlength=len(texts)) for r in ratios.value)
+            return [LENGTH * good / (n + NEUTRAL), toxic]
         return score
 
-    scored = annotate(marked, text_col, T.StructType().add("log_weight", "double"), scorer, [id_col, "good"])
+    scored = annotate(marked, text_col, T.StructType().add("log_weight", "double").add("toxicity", "double"), scorer,
+                      [id_col, "good", "toxic"])
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     noisy = F.col("log_weight") - F.log(-F.log(uniform))
     # Larger sums come first as smaller values, in steps of 2**-36 and within +-2**22.
     value = F.round((F.lit(float(1 << 22)) - noisy) * float(1 << 36)).cast("long")
     scored = scored.withColumn("value", F.greatest(F.lit(0), F.least(F.lit((1 << VALUE_BITS) - 1), value)))
     scored = materialize_stage(scored, new_run_dir(spark, "quality"))
+    known = scored.where("toxic IS NOT NULL").select("toxicity", "toxic").toPandas()
+    clean = F.col("toxicity") < -best_cut(-known["toxicity"].to_numpy(), ~known["toxic"].to_numpy(dtype=bool))
     if keep is None:
         known = scored.where("good IS NOT NULL").select("log_weight", "good").toPandas()
         cut = best_cut(known["log_weight"].to_numpy(), known["good"].to_numpy(dtype=bool))
-        keep = scored.where(F.col("log_weight") > cut).count()
-    items = scored.select(F.lit(0).alias("group"), "value", F.lit(1).alias("size"))
+        keep = scored.where(clean & (F.col("log_weight") > cut)).count()
+    items = scored.where(clean).select(F.lit(0).alias("group"), "value", F.lit(1).alias("size"))
     least = find_thresholds(items, {0: float(keep)})[0]
-    return scored.select(id_col, "log_weight", (F.col("value") <= least).alias("kept"))
+    return scored.select(id_col, "log_weight", (clean & (F.col("value") <= least)).alias("kept"))

@@ -76,9 +76,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def good_labels(labels: DataFrame) -> DataFrame:
-    """Ids with ``good``: whether the quality is high. Toxic documents are examples of neither."""
+    """Ids with ``toxic`` and ``good``: whether the quality is high, null for toxic documents."""
     toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    return labels.select("doc_id", F.when(~toxic, F.col("quality") == 1).alias("good"))
+    return labels.select("doc_id", F.when(~toxic, F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
 
 
 def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:

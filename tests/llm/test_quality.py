@@ -11,6 +11,8 @@ def test_held_out_labels_are_told_apart(spark, sf01):
     held_out = [(kept[i], q) for i, q in quality.items() if i % 2]
     good, bad = [k for k, q in held_out if q == 1], [k for k, q in held_out if q == 0]
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.1 * len(bad)
+    toxic = [kept[r.doc_id] for r in read(spark, sf01, "labels").where("toxic = 1 AND doc_id % 2 = 1").collect()]
+    assert toxic and sum(toxic) <= 0.5 * len(toxic)
 
 
 def test_top_k_has_the_asked_size_and_follows_the_weights(spark):
