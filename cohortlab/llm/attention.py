@@ -8,6 +8,8 @@ costs the square root of the vocabulary too.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 #: Embedding size; tokens scored in a window; tokens before them that give context only.
@@ -149,13 +151,22 @@ def gradients(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     return float(loss / n), g
 
 
+def batches(rng: np.random.Generator, n: int, size: int) -> Iterator[np.ndarray]:
+    """Endless batches of the numbers below ``n``, shuffled anew for each pass over them."""
+    left = np.zeros(0, dtype=np.int64)
+    while True:
+        while len(left) < size:
+            left = np.concatenate([left, rng.permutation(n)])
+        yield left[:size]
+        left = left[size:]
+
+
 def train(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, steps: int, *, batch: int = 128,
           rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
-    """Improve the model on random batches of windows with Adam and a falling rate."""
+    """Improve the model on shuffled batches of windows with Adam and a falling rate."""
     rng, m = np.random.default_rng(seed), {k: v.copy() for k, v in m.items()}
     first, second = ({k: np.zeros_like(v) for k, v in m.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        rows = rng.integers(0, len(inputs), batch)
+    for step, rows in zip(range(1, steps + 1), batches(rng, len(inputs), batch), strict=False):
         _, g = gradients(m, inputs[rows], targets[rows])
         now = np.float32(rate * min(1, step / 50) * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
         for k, v in g.items():

@@ -108,6 +108,14 @@ def test_gradients_match_differences():
         assert g[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-4, abs=2e-4), name
 
 
+def test_each_pass_shows_every_window_once(monkeypatch):
+    seen, gradients = [], attention.gradients
+    monkeypatch.setattr(attention, "gradients", lambda m, i, t: seen.extend(t[:, 0].tolist()) or gradients(m, i, t))
+    inputs, targets = attention.windows(np.repeat(np.arange(6), attention.SCORED), np.array([attention.SCORED] * 6), 7)
+    attention.train(small_model(), inputs, targets, 6, batch=4)
+    assert Counter(seen) == dict.fromkeys(range(6), 4)
+
+
 def test_training_learns_what_depends_on_context():
     """Texts repeat one of two patterns, so a token follows from the ones before it."""
     rng = np.random.default_rng(4)
