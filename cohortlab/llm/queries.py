@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import (
+    alignment,
     decontaminate,
     language_model,
     mixing,
@@ -24,6 +25,8 @@ from cohortlab.sources.tables import table_path
 #: Weights of the sources in order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Tokenizers whose tokens are compared.
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -115,3 +118,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of each document, learnt from about six in seven of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(read(spark, sf_dir, "documents"), held_out, tokenizer_path())
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How usual the links between the tokens of two tokenizers are in each document."""
+    path = new_run_dir(spark, "alignment")
+    alignment.write_alignment(read(spark, sf_dir, "documents"), path, *map(tokenizer_path, ALIGNED))
+    scores = alignment.document_scores(spark, path, alignment.pair_counts(spark, path))
+    return scores.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
