@@ -112,15 +112,18 @@ class Aligner:
         """
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         borders = _ends(np.array([len(t) for t in texts], dtype=np.int64))
-        starts = borders[:-1][np.diff(borders) > 0]
+        begins = np.zeros(len(data) + 1, dtype=bool)
         if self._splits:
             at = np.flatnonzero(data[3:] == 32) + 3
             before, third = data[at - 1], data[at - 3]
             # White space beyond ASCII ends in one of these bytes; so do some characters that then stay in one unit.
             wide = np.isin(before, [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
             blank = (before <= 32) | (wide & ((data[at - 2] == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))))
+            begins[at[~blank]] = True
             # A text's last space isn't a unit of its own: the second tokenizer would add another.
-            starts = np.union1d(starts, np.setdiff1d(at[~blank], borders[1:] - 1))
+            begins[borders[1:] - 1] = False
+        begins[borders] = True
+        starts = np.flatnonzero(begins[:-1])
         offsets = np.append(starts, len(data)).astype(np.int32)
         units = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
         return units.dictionary, units.indices.to_numpy(), np.searchsorted(starts, borders)
@@ -149,7 +152,9 @@ class Aligner:
         valid = np.logical_and(*[self._gives_back(s, t, units) for s, t in zip(sides, self._bytes, strict=True)])
         sides = [Side(s.ids[np.repeat(valid, s.counts)], np.where(valid, s.counts, 0)) for s in sides]
         ends = [np.cumsum(np.diff(t[1])[s.ids]) for s, t in zip(sides, self._bytes, strict=True)]
-        shared = np.intersect1d(*ends, assume_unique=True)
+        both = np.zeros((2, max(e[-1] if len(e) else 0 for e in ends) + 1), dtype=bool)
+        both[0, ends[0]] = both[1, ends[1]] = True
+        shared = np.flatnonzero(both[0] & both[1])
         group = [np.searchsorted(shared, e) for e in ends]
         lengths = np.where(valid, pc.binary_length(units).to_numpy(), 0)
         n_groups = np.diff(np.searchsorted(shared, _ends(lengths), side="right"))
