@@ -14,6 +14,7 @@ from cohortlab.llm import (
     mixing,
     nearest,
     quality,
+    quality_rules,
     secret_ledger,
     simhash,
     surrogates,
@@ -126,3 +127,10 @@ def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     alignment.write_alignment(read(spark, sf_dir, "documents"), path, *map(tokenizer_path, ALIGNED))
     scores = alignment.document_scores(spark, path, alignment.pair_counts(spark, path))
     return scores.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of each document's words, lines and symbols, and the verdict of the quality rules."""
+    found = quality_rules.judge(read(spark, sf_dir, "documents"))
+    counts = [F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return found.select("doc_id", *counts, "base_failed", "kept", "quality")
