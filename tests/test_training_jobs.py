@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import models as mdl
 from cohortlab.operators import prepare as prep
-from cohortlab.operators.neighbors import nearest_neighbors
+from cohortlab.operators.neighbors import approximate_nearest_neighbors, nearest_neighbors
 from cohortlab.plans import scoring
 from cohortlab.plans import training as jobs
 from cohortlab.plans import training_sql as sql
@@ -117,6 +117,54 @@ def test_neighbor_search_blocks_agree(spark):
         assert [c for _, c in sorted(got[i])] == order
 
 
+def _points(spark, n, seed):
+    """Rows around a bent sheet, a third of them copies of one row, some without a value."""
+    rng = np.random.default_rng(seed)
+    u, v = rng.normal(size=(2, n))
+    x = np.stack([u, v, u * v, u - v, np.sin(u)], axis=1) + 0.05 * rng.normal(size=(n, 5))
+    x[: n // 3] = x[0]
+    x[n // 2:: 7, 4] = np.nan
+    cols = [f"x{j}" for j in range(5)]
+    rows = [(i, *(None if np.isnan(a) else float(a) for a in r)) for i, r in enumerate(x)]
+    return x, spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in cols)), cols
+
+
+def _true_neighbours(x, i, k):
+    near = sorted((_nan_euclid(x[i], x[m]), m) for m in range(len(x)) if m != i)
+    return [m for _, m in near[:k]]
+
+
+def test_block_bounds_rule_out_most_pairs(spark):
+    x, df, cols = _points(spark, 540, 1)
+    compared = spark.sparkContext.accumulator(0)
+    found = {}
+    for r in nearest_neighbors(df, df, "id", cols, 5, exclude_self=True, compared=compared).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.cand_id)
+    assert all(found[i] == _true_neighbours(x, i, 5) for i in range(0, 540, 11))
+    assert len(found) == 540 and compared.value < 540 * 540 / 2
+
+
+def test_search_without_candidates_or_queries(spark):
+    _, df, cols = _points(spark, 30, 2)
+    none = df.where("id < 0")
+    assert nearest_neighbors(df, none, "id", cols, 3).count() == 0
+    assert nearest_neighbors(none, df, "id", cols, 3).count() == 0
+
+
+def test_hashed_search_finds_neighbours_in_buckets_that_keep_their_size(spark):
+    pairs = []
+    for n in (1000, 4000):
+        x, df, cols = _points(spark, n, n)
+        compared = spark.sparkContext.accumulator(0)
+        queries = df.where("id % 20 = 0")
+        near = approximate_nearest_neighbors(queries, df, "id", cols, cols[:4], 6, bucket_rows=100, compared=compared)
+        found = {(r.query_id, r.cand_id) for r in near.collect()}
+        true = {(i, m) for i in range(n // 3 + 20 - n // 3 % 20, n, 200) for m in _true_neighbours(x, i, 5)}
+        assert len(true & found) >= 0.9 * len(true)
+        pairs.append(compared.value)
+    assert pairs[1] < 8 * pairs[0]  # sixteen times as many if each query met the same share of all rows
+
+
 def test_smote_laws(spark):
     rows = [(i, 0, float(i), float(i % 7)) for i in range(40)] + [(100 + i, 1, 50.0 + i, 3.0 * i) for i in range(6)]
     df = spark.createDataFrame(rows, "id long, y int, a double, b double")
