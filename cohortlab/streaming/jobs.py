@@ -1,9 +1,10 @@
 """Structured Streaming jobs over arriving lab results and charted values.
 
 Each job reads a source table as a file stream (files in arrival order), keeps its
-progress in a checkpoint folder and writes through ``foreachBatch`` into a keyed table
-(:class:`cohortlab.sources.keyed_table.KeyedTable`) or an append-only table, so a stop
-and restart at any point neither loses nor repeats rows.
+progress in a checkpoint folder and appends through ``foreachBatch``: either each
+measurement once, or the new state of each key, of which readers take the newest
+(:mod:`cohortlab.sources.changes`).  A stop and restart at any point neither loses nor
+repeats rows.
 
 Late rows are accepted however late: the stateful steps run without a watermark, so
 their state grows with the number of keys (stays, admissions, stay-hours).  A
@@ -36,7 +37,7 @@ from cohortlab.operators.events import (
 from cohortlab.operators.features import LAB_FEATURE_COLUMNS, label_creatinine
 from cohortlab.plans.cohort import FeaturePipeline
 from cohortlab.session import checkpoint, new_run_dir
-from cohortlab.sources.keyed_table import KeyedTable
+from cohortlab.sources.changes import append_changes, newest_rows
 from cohortlab.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -88,14 +89,14 @@ def run_first_weight(spark: SparkSession, folder: str, file_filter: str | None,
     firsts = cand.groupBy("icustay_id").agg(
         F.min(F.struct(F.col("charttime").alias("t"), F.col("valuenum").alias("v"))).alias("_first")
     )
-    table = KeyedTable(spark, f"{out}/first_weight", ["icustay_id"])
+    target = f"{out}/first_weight"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("icustay_id", F.col("_first.t").alias("first_charttime"), F.col("_first.v").alias("weight_kg"))
-        table.merge(batch_id, rows)
+        append_changes(rows, target, batch_id)
 
     _run(firsts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return table.latest(FIRST_WEIGHT_SCHEMA)
+    return newest_rows(spark, target, ["icustay_id"], FIRST_WEIGHT_SCHEMA)
 
 
 def stream_first_weight(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,16 +124,16 @@ def run_hourly_heart_rate(spark: SparkSession, folder: str, file_filter: str | N
         F.count(F.lit(1)).alias("n_values"), F.avg("valuenum").alias("mean_hr"),
         F.min("valuenum").alias("min_hr"), F.max("valuenum").alias("max_hr"),
     )
-    table = KeyedTable(spark, f"{out}/hourly_heart_rate", ["icustay_id", "window_start"])
+    target = f"{out}/hourly_heart_rate"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "icustay_id", F.col("w.start").alias("window_start"), "n_values", "mean_hr", "min_hr", "max_hr"
         )
-        table.merge(batch_id, rows)
+        append_changes(rows, target, batch_id)
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return table.latest(HOURLY_HR_SCHEMA)
+    return newest_rows(spark, target, ["icustay_id", "window_start"], HOURLY_HR_SCHEMA)
 
 
 def stream_hourly_heart_rate(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,14 +153,15 @@ def run_creatinine_aki_flags(spark: SparkSession, folder: str, file_filter: str
         F.min(F.when(in_window("h", -6, 48), F.col("valuenum"))).alias("creatinine_baseline"),
         F.max(F.when(in_window("h", 0, 168), F.col("valuenum"))).alias("creatinine_max_7d"),
     )
-    table = KeyedTable(spark, f"{out}/lab_features", ["hadm_id"])
+    target = f"{out}/lab_features"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         complete = batch.filter(F.col("creatinine_baseline").isNotNull() & F.col("creatinine_max_7d").isNotNull())
-        table.merge(batch_id, label_creatinine(complete).select(*LAB_FEATURE_COLUMNS))
+        append_changes(label_creatinine(complete).select(*LAB_FEATURE_COLUMNS), target, batch_id)
 
     _run(extremes.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return table.latest(
+    return newest_rows(
+        spark, target, ["hadm_id"],
         "subject_id bigint, hadm_id bigint, creatinine_baseline double, creatinine_max_7d double, "
         "creatinine_rise double, creatinine_ratio double, aki_flag int"
     )

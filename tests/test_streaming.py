@@ -17,7 +17,6 @@ from cohortlab.operators.events import (
     weight_condition,
 )
 from cohortlab.plans.cohort import FeaturePipeline, creatinine_aki_labels
-from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.tables import SourceTables
 from cohortlab.streaming import jobs
 from tests.oracle import assert_frames_match
@@ -96,15 +95,6 @@ def test_chart_dedup_keeps_each_measurement_once(spark, tmp_path, request, folde
     assert got.select(*MEASUREMENT_COLUMNS).distinct().count() == exp.count()
 
 
-def test_keyed_merge_replay_is_idempotent(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    table.merge(0, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
-    upd = spark.createDataFrame([(2, "B"), (3, "c")], "k int, v string")
-    table.merge(1, upd, delete_keys=spark.createDataFrame([(1,)], "k int"))
-    table.merge(1, upd, delete_keys=spark.createDataFrame([(1,)], "k int"))
-    assert sorted(tuple(r) for r in table.latest().collect()) == [(2, "B"), (3, "c")]
-
-
 @pytest.mark.parametrize("job,table,key", [
     (jobs.stream_first_weight, "chartevents", ["icustay_id"]),
     (jobs.stream_hourly_heart_rate, "chartevents", ["icustay_id", "window_start"]),

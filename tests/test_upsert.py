@@ -1,54 +1,52 @@
-"""Keyed merges, and the feature table kept current as source rows arrive."""
+"""Tables kept current by appended changes, and the feature table among them."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.plans.cohort import feature_table
-from cohortlab.plans.upsert import FEATURE_KEY, merge_increment
-from cohortlab.sources import keyed_table
-from cohortlab.sources.keyed_table import KeyedTable
+from cohortlab.plans.cohort_sql import FEATURE_TABLE_SQL
+from cohortlab.plans.upsert import current_features, refresh_features, upsert_final_features
+from cohortlab.sources.changes import append_changes, newest_rows
 from cohortlab.sources.tables import FrameTables, SourceTables
+from tests.oracle import check_against_sql
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_merges_put_delete_and_can_run_again(spark, tmp_path, monkeypatch, compact_every):
-    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", compact_every)
-    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    assert table.latest() is None and table.latest("k int, v string").collect() == []
-
-    def merge(batch, rows, gone=()):
-        table.merge(batch, spark.createDataFrame(rows, "k int, v string"), spark.createDataFrame([(k,) for k in gone], "k int"))
+def test_changes_replace_older_ones_and_can_run_again(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k int, v string"
 
     def rows():
-        return sorted((r.k, r.v) for r in table.latest().collect())
+        return sorted(tuple(r) for r in newest_rows(spark, path, ["k"], schema).collect())
 
-    merge(0, [(1, "a"), (2, None)])
-    merge(1, [(2, "b"), (3, "c")], gone=[1, 3])  # 3 is put as well, so it stays
-    assert rows() == [(2, "b"), (3, "c")]
-    for _ in range(2):
-        merge(0, [(1, "a"), (2, None)])  # an old batch again
-        assert rows() == [(2, "b"), (3, "c")]
-    merge(2, [(1, "again")])
-    assert rows() == [(1, "again"), (2, "b"), (3, "c")]
+    assert rows() == []
+    first, second = [(1, "a"), (2, None)], [(2, "b"), (3, "c")]
+    for batch, changes in ((0, first), (1, second), (1, second), (0, first)):  # an old batch again, too
+        append_changes(spark.createDataFrame(changes, schema), path, batch)
+    assert rows() == [(1, "a"), (2, "b"), (3, "c")]
+    append_changes(spark.createDataFrame([(2, "corrected")], schema), path, 1)
+    append_changes(spark.createDataFrame([(1, None)], schema), path, 2)
+    assert rows() == [(1, None), (2, "corrected"), (3, "c")]
 
 
 def test_late_diagnoses_delete_and_insert_stays(spark, sf01, tmp_path):
-    t = SourceTables(spark, sf01)
+    t, path = SourceTables(spark, sf01), str(tmp_path / "features")
     names = ("patients", "admissions", "icustays", "diagnoses_icd", "labevents", "chartevents")
     before = sorted(r.icustay_id for r in feature_table(spark, sf01).collect())
     first, second = feature_table(spark, sf01).orderBy("icustay_id").limit(2).collect()
-    late = (t.diagnoses_icd.hadm_id == second.hadm_id)  # these codes arrive with the second increment
-    table = KeyedTable(spark, str(tmp_path / "features"), FEATURE_KEY)
+    late = (t.diagnoses_icd.hadm_id == second.hadm_id)  # these codes arrive with the second refresh
 
-    def merge(number, diagnoses, touched):
-        merge_increment(spark, table, number, FrameTables(spark, {n: t.table(n) for n in names} | {"diagnoses_icd": diagnoses}), touched)
+    def refresh(number, diagnoses, touched):
+        refresh_features(path, number, FrameTables(spark, {n: t.table(n) for n in names} | {"diagnoses_icd": diagnoses}), touched)
 
     def stays():
-        return sorted(r.icustay_id for r in table.latest().collect())
+        return sorted(r.icustay_id for r in current_features(spark, path).collect())
 
-    merge(0, t.diagnoses_icd.where(~late), t.admissions)
+    refresh(0, t.diagnoses_icd.where(~late), t.admissions)
     assert stays() == [s for s in before if s != second.icustay_id]
     end_stage = t.diagnoses_icd.where(F.col("hadm_id") == first.hadm_id).limit(1).withColumn("icd9_code", F.lit("5856"))
     for _ in range(2):
-        merge(1, t.diagnoses_icd.unionByName(end_stage), t.admissions.where(F.col("hadm_id").isin(first.hadm_id, second.hadm_id)))
+        refresh(1, t.diagnoses_icd.unionByName(end_stage), t.admissions.where(F.col("hadm_id").isin(first.hadm_id, second.hadm_id)))
         assert stays() == [s for s in before if s != first.icustay_id]
+
+
+def test_refresh_by_month_gives_the_feature_table(spark, sf001, tmp_path):
+    for _ in range(2):  # the second run finds the first one's changes
+        check_against_sql(upsert_final_features(spark, sf001, str(tmp_path)), FEATURE_TABLE_SQL, sf001)
