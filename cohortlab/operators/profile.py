@@ -12,11 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.operators.ranking import exact_quantiles
+from cohortlab.operators.sums import sum_over_rows
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -278,9 +280,8 @@ def pairwise_bins(df: DataFrame, columns: Sequence[str], bins: int = 10) -> Data
 def density_curve(df: DataFrame, columns: Sequence[str], points: int = 100) -> DataFrame:
     """Gaussian kernel density per column on ``points`` grid points (Scott bandwidth).
 
-    h = sample std * n^(-1/5); grid from min - 3h to max + 3h.  The values are first
-    reduced to distinct values with counts, then each distinct value contributes to
-    every grid point of its column, so work is (distinct values) x ``points``.
+    h = sample std * n^(-1/5); grid from min - 3h to max + 3h.  Each task adds its values'
+    kernels to the grids, so one row per grid point and task leaves it.
     """
     cols = list(columns)
     stats = df.agg(*[
@@ -301,31 +302,17 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 100) -> D
     spark = df.sparkSession
     if not params:
         return spark.createDataFrame([], "column_name string, point_index int, x double, density double")
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c, *_ in params]
-    hist = (
-        df.select(F.inline(F.array(*structs)))
-        .filter(F.col("v").isNotNull())
-        .groupBy("column_name", "v")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-
-    def pick(idx: int) -> Column:
-        expr = None
-        for p in params:
-            cond = F.col("column_name") == F.lit(p[0])
-            expr = F.when(cond, F.lit(float(p[idx]))) if expr is None else expr.when(cond, F.lit(float(p[idx])))
-        return expr
-
-    grid = hist.select(
-        "column_name", "v", "w", pick(1).alias("n"), pick(2).alias("h"), pick(3).alias("start"),
-        pick(4).alias("step"), F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index", "_i"),
-    ).withColumn("x", F.col("start") + F.col("point_index").cast("double") * F.col("step"))
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    dens = grid.groupBy("column_name", "point_index", "x", "n", "h").agg(
-        F.sum(F.col("w") * F.exp(-z * z / F.lit(2.0))).alias("_k")
-    )
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select(
-        "column_name", F.col("point_index").cast("int").alias("point_index"), "x",
-        (F.col("_k") / norm).alias("density"),
-    )
+    grids = [start + step * np.arange(points) for *_, start, step in params]
+
+    def kernels(rows: np.ndarray) -> np.ndarray:
+        sums = np.empty((len(params), points))
+        for i, ((_, _, h, *_), grid) in enumerate(zip(params, grids, strict=True)):
+            values, times = np.unique(rows[~np.isnan(rows[:, i]), i], return_counts=True)
+            sums[i] = np.exp(-(((grid[:, None] - values) / h) ** 2) / 2) @ times
+        return sums
+
+    sums = sum_over_rows(df, [c for c, *_ in params], kernels)[None]
+    return spark.createDataFrame(
+        [(c, i, float(grid[i]), float(of[i] / (n * h * math.sqrt(2 * math.pi))))
+         for (c, n, h, *_), grid, of in zip(params, grids, sums, strict=True) for i in range(points)],
+        "column_name string, point_index int, x double, density double")

@@ -9,17 +9,20 @@ group here can be a whole column of a large table or one of two classes.  Instea
    offsets with a window over the small table;
 3. run the window inside each bucket only, and add the offset.
 
-Exact quantiles build on this: count rows per distinct value (a map-side combined
-aggregate), take running counts, and pick the values whose position range holds the
-wanted order statistics.
+Exact quantiles need no order at all: a histogram tells which bin holds a wanted position,
+and the next pass divides only that bin.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.session import checkpoint
 
@@ -75,43 +78,52 @@ def rank_within(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[st
 
 
 def exact_quantiles(long_df: DataFrame, group_cols: Iterable[str], value: str,
-                    probs: Mapping[str, float], buckets: int | None = None) -> DataFrame:
+                    probs: Mapping[str, float], buckets: int = 1024) -> DataFrame:
     """Quantiles by linear interpolation at position ``p * (n - 1)`` per group.
 
     Returns ``group_cols`` plus one column per name in ``probs``, for groups with at
-    least one non-NULL value.  Equal to ``percentile`` / numpy's default method.
+    least one non-NULL value.  Equal to ``percentile`` / numpy's default method.  Every pass
+    counts the rows in each bin of the ranges that still hold a wanted position, until
+    these hold one value each: two or three passes as a rule, whose shuffles carry
+    counts only.  Groups are few (columns, or levels of a text column) and values finite.
     """
-    group_cols = list(group_cols)
-    hist = (
-        long_df.filter(F.col(value).isNotNull())
-        .groupBy(*group_cols, value)
-        .agg(F.count(F.lit(1)).alias("_q_count"))
-    )
-    cum = running_totals(hist, group_cols, [F.col(value)], {"_q_cum": "_q_count"}, buckets)
-    sizes = hist.groupBy(*group_cols).agg(F.sum("_q_count").alias("_q_n"))
-
-    targets = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_q_n") - F.lit(1)).cast("double")
-        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            targets.append(
-                F.struct(
-                    F.lit(name).alias("name"), F.lit(side).alias("side"),
-                    at.cast("bigint").alias("pos"), (pos - F.floor(pos)).alias("frac"),
-                )
-            )
-    wanted = sizes.select(*group_cols, F.inline(F.array(*targets)))
-    hits = cum.join(wanted, group_cols, "inner").filter(
-        ((F.col("_q_cum") - F.col("_q_count")) <= F.col("pos")) & (F.col("pos") < F.col("_q_cum"))
-    )
-    picked = hits.groupBy(*group_cols, "name").agg(
-        F.max(F.when(F.col("side") == "lo", F.col(value))).alias("_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col(value))).alias("_hi"),
-        F.max("frac").alias("_frac"),
-    )
-    interp = picked.withColumn(
-        "_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
-    )
-    return interp.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("name") == name, F.col("_q"))).alias(name) for name in probs]
-    )
+    spark, keys = long_df.sparkSession, list(group_cols)
+    rows = long_df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
+    measures = [F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
+    groups = rows.groupBy(*keys).agg(*measures).collect()
+    if any(not math.isfinite(r["_hi"] - r["_lo"]) for r in groups):
+        raise ValueError(f"{value} holds values that are not finite")
+
+    # Range that holds each wanted position of a group, and the number of rows below the range.
+    places = {(g, at): (r["_lo"], r["_hi"], 0) for g, r in enumerate(groups) for p in probs.values()
+              for at in _around(p * (r["_n"] - 1))}
+    ranges = T.StructType([*rows.select(*keys).schema, *(T.StructField(n, T.DoubleType()) for n in ("_lo", "_hi")),
+                           T.StructField("_g", T.IntegerType())])
+    while open_ := {(g, lo, hi) for (g, _), (lo, hi, _) in places.items() if lo < hi}:
+        wanted = spark.createDataFrame([(*(groups[g][k] for k in keys), lo, hi, g) for g, lo, hi in open_], ranges).alias("r")
+        same = [F.col(f"d.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+        inside = rows.alias("d").join(F.broadcast(wanted), reduce(and_, same, F.col("_v").between(F.col("_lo"), F.col("_hi"))))
+        share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+        counted = inside.groupBy("_g", F.col("_lo").alias("_from"), F.least(F.floor(share * buckets), F.lit(buckets - 1)).alias("_bin")).agg(*measures)
+        histograms: dict[tuple, list] = {}
+        for r in sorted(counted.collect(), key=lambda r: r["_bin"]):
+            histograms.setdefault((r["_g"], r["_from"]), []).append(r)
+        for (g, at), (lo, hi, below) in places.items():
+            if lo < hi:
+                for r in histograms[g, lo]:
+                    if at < below + r["_n"]:
+                        places[g, at] = (r["_lo"], r["_hi"], below)
+                        break
+                    below += r["_n"]
+
+    def quantile(g: int, p: float) -> float:
+        position = p * (groups[g]["_n"] - 1)
+        low, high = (places[g, at][0] for at in _around(position))
+        return low + (high - low) * (position - math.floor(position))
+
+    found = [(*(r[k] for k in keys), *(quantile(g, p) for p in probs.values())) for g, r in enumerate(groups)]
+    return spark.createDataFrame(found, T.StructType([*ranges[:len(keys)], *(T.StructField(n, T.DoubleType()) for n in probs)]))
+
+
+def _around(position: float) -> tuple[int, int]:
+    return math.floor(position), math.ceil(position)

@@ -78,3 +78,16 @@ def test_exact_quantiles_with_heavy_ties(spark):
     row = exact_quantiles(df, ["g"], "v", {"a": 0.1, "b": 0.5, "c": 0.9}, buckets=3).first()
     for name, p in (("a", 0.1), ("b", 0.5), ("c", 0.9)):
         assert math.isclose(row[name], float(np.quantile(values, p)), rel_tol=1e-12)
+
+
+def test_exact_quantiles_of_skewed_groups(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    groups = {"wide": np.exp(rng.normal(scale=12, size=501)), None: rng.integers(0, 9, 400) / 10, "one": np.array([-3.0])}
+    rows = [(g, float(v)) for g, of in groups.items() for v in of] + [("none", None)]
+    probs = {"least": 0.0, "third": 1 / 3, "half": 0.5, "most": 1.0}
+    found = {r.g: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", probs, buckets=16).collect()}
+    assert set(found) == set(groups)
+    for g, of in groups.items():
+        assert np.allclose([found[g][n] for n in probs], np.quantile(of, list(probs.values())), rtol=1e-12)

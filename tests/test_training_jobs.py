@@ -244,6 +244,18 @@ def test_logit_significance_matches_numpy(spark):
         assert rows[name][2] == pytest.approx(se[i], rel=1e-6)
 
 
+def test_moments_of_500_features(spark):
+    x = np.random.default_rng(6).normal(size=(40, 501))
+    names = [f"x{j}" for j in range(500)]
+    df = spark.createDataFrame([(i % 2, *map(float, r)) for i, r in enumerate(x)], ", ".join(["fold int", *(f"{n} double" for n in names), "y double"]))
+    found = mdl.fold_moments(df, names, "y", "fold")
+    for fold in (0, 1):
+        part = x[fold::2]
+        assert found[fold].n == 20
+        assert np.allclose(found[fold].sxx, part[:, :500].T @ part[:, :500])
+        assert np.allclose(found[fold].sxy, part[:, :500].T @ part[:, 500])
+
+
 def test_lasso_path_matches_coordinate_descent_on_rows(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(200, 3))
