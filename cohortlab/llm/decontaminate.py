@@ -3,8 +3,8 @@
 The benchmark's windows of ``window`` normalised words are broadcast as a sorted array of
 hashes. Each task slides over its documents' words, looks every window up, and compares the
 bytes of those whose hash is present, so a hash collision is never reported. The training
-text isn't shuffled. A benchmark of more than ``broadcast_words`` words goes through in
-several passes of bounded size, whose findings are united.
+text isn't shuffled. A benchmark of more than ``broadcast_words`` words is read in parts of that
+size, one at a time; each pass is written before the next begins.
 
 Null and empty texts have no words and are clean. Items without words find nothing, items
 equal in text are each reported, and repeated documents are judged one by one.
@@ -13,7 +13,7 @@ equal in text are each reported, and repeated documents are judged one by one.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.llm.text import ALPHANUMERIC, annotate, slice_hashes, split_words
+from cohortlab.session import new_run_dir
+from cohortlab.sources.stage import materialize_stage
 
 WINDOW = 13
 BROADCAST_WORDS = 4_000_000
@@ -84,6 +86,19 @@ def _covered(spans: Column) -> Column:
         lambda acc: acc["n"].cast("long"))
 
 
+def _parts(items: DataFrame, broadcast_words: int) -> Iterator[list[tuple[str, str]]]:
+    """Items in parts of about ``broadcast_words`` words at most, or of one longer item."""
+    part, size = [], 0
+    for item, text in items.toLocalIterator():
+        if part and size + len(text) > 2 * broadcast_words:  # a word takes two characters at least
+            yield part
+            part, size = [], 0
+        part.append((item, text))
+        size += len(text)
+    if part:
+        yield part
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, *, text_col: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window: int = WINDOW, one_in: int = 20,
                        broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -92,24 +107,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, text_col: str = "te
     A word is hit if it lies in an occurrence of an item's window (the whole item, if shorter).
     A document is contaminated if at least one in ``one_in`` of its words is hit.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(item_text), F.lit(""))
-    rows = items.select(F.col(item_id).cast("string").alias("i"), text.alias("t"), F.length(text).alias("n"))
-    passes, size = [[]], 0
-    for row in rows.toLocalIterator():
-        if size + row.n > 2 * broadcast_words and passes[-1]:  # a word takes two characters at least
-            passes.append([])
-            size = 0
-        passes[-1].append((row.i, row.t))
-        size += row.n
     added = T.StructType().add("n_words", "long").add("hit_spans", T._parse_datatype_string(_SPANS))
-    found = docs
-    for k, part in enumerate(passes):
-        windows = spark.sparkContext.broadcast(_windows(part, window))
-        earlier = found.withColumnRenamed("hit_spans", "spans found before") if k else found
-        found = annotate(earlier, text_col, added, lambda windows=windows: _scanner(windows.value))
-        if k:
+    parts = _parts(items.select(F.col(item_id).cast("string"), F.coalesce(F.col(item_text), F.lit(""))), broadcast_words)
+    part, found, earlier = next(parts, []), docs, False
+    while part is not None:
+        windows, following = docs.sparkSession.sparkContext.broadcast(_windows(part, window)), next(parts, None)
+        found = found.withColumnRenamed("hit_spans", "spans found before") if earlier else found
+        found = annotate(found, text_col, added, lambda windows=windows: _scanner(windows.value))
+        if earlier:
             found = found.withColumn("hit_spans", F.concat("spans found before", "hit_spans")).drop("spans found before")
+        if following is not None:  # this part's windows make room for the next
+            found = materialize_stage(found, new_run_dir(docs.sparkSession, "decontamination"))
+            windows.unpersist()
+        part, earlier = following, True
     n_hit = _covered(F.col("hit_spans"))
     return (found.withColumn("n_hit", n_hit)
             .withColumn("hit_items", F.array_sort(F.array_distinct(F.transform("hit_spans", lambda s: s["item_id"]))))

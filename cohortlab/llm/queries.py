@@ -101,13 +101,16 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets found in each document by a ledger that starts empty."""
     ledger = new_run_dir(spark, "secret-ledger")
     found = secret_ledger.scan_secrets(read(spark, sf_dir, "documents"), ledger)
-    spans = F.transform("findings", lambda s: F.concat_ws(":", s["rule"], s["start"].cast("string"), s["end"].cast("string")))
+    base = F.filter("findings", lambda s: s["rule"].isin([r.name for r in secret_ledger.BASE_RULES]))
+
+    def spans(findings: Column | str) -> Column:
+        return F.transform(findings, lambda s: F.concat_ws(":", s["rule"], s["start"].cast("string"), s["end"].cast("string")))
 
     def number(rule: str) -> Column:
         return F.size(F.filter("findings", lambda s: s["rule"] == rule)).cast("long").alias(f"n_{rule}")
 
     return found.select("doc_id", number("assign"), number("access"), number("hex"),
-                        _joined_digest(spans).alias("base_sha256"), F.array_join(spans, ",").alias("spans"))
+                        _joined_digest(spans(base)).alias("base_sha256"), F.array_join(spans("findings"), ",").alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

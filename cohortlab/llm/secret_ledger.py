@@ -6,6 +6,7 @@ versions that the ledger lacks, appends what it finds and joins the ledger back
 that have the content. A changed pattern is a new version of its rule.
 
 Null texts count as empty. Copies share one scan; a path with several texts gets a row for each.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -34,12 +35,21 @@ class Rule(NamedTuple):
         return hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:16]
 
 
-RULES = (
+#: Rules for assigned values, access keys and long hexadecimal numbers.
+BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
+#: All rules: also private key blocks, JSON web tokens and tokens that show their provider.
+RULES = (
+    *BASE_RULES,
+    Rule("key_block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]++-----END [A-Z ]*PRIVATE KEY-----", 0, 64),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", 0, 28),
+    Rule("provider", r"(?<![A-Za-z0-9])(?:gh[opsur]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}+|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])", 0, 24),
+)
 _SPANS = "array<struct<start:int,end:int>>"
+COPIES_DEALT = 32
 _LEDGER = f"address string, rule string, version string, spans {_SPANS}"
 
 
@@ -109,5 +119,8 @@ def scan_secrets(docs: DataFrame, ledger: str, *, path_col: str = "doc_id", text
     found = (read_ledger(spark, ledger).withColumn("number", number).where("number IS NOT NULL AND size(spans) > 0")
              .groupBy("address").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("findings")))
     none = F.array().cast("array<struct<start:int,rule_number:int,rule:string,end:int>>")
-    return (paths.join(found, "address", "left")
+    # The copies of a text are dealt over several keys.
+    deals = F.sequence(F.lit(0), F.lit(COPIES_DEALT - 1))
+    dealt = paths.withColumn("deal", F.pmod(F.xxhash64("path"), F.lit(COPIES_DEALT)).cast("int"))
+    return (dealt.join(found.withColumn("deal", F.explode(deals)), ["address", "deal"], "left")
             .select(F.col("path").alias(path_col), "address", F.coalesce("findings", none).alias("findings")))

@@ -1,7 +1,7 @@
 """Replace personal data by surrogates that keep type, format, script and gender.
 
 E-mail and IP addresses, phone, card, account and social security numbers, and names after a
-title are detected. A surrogate follows from a secret key and the entity alone, so an entity
+title or a frequent given name are detected. Digits are a phone number if their grouping or the word before them says so. A surrogate follows from a secret key and the entity alone, so an entity
 has the same one wherever it occurs and however it is written. Digits become digits and
 letters letters, separators stay, card numbers stay valid, and names keep their script and the
 gender that their title shows. Surrogates of all distinct entities are checked against each
@@ -22,6 +22,8 @@ from cohortlab.session import new_run_dir
 from cohortlab.sources.stage import materialize_stage
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Words that make the digits behind them a phone number, in whatever groups these are written.
+_PHONE_WORDS = "(?i:call|phone|tel|telephone|mobile|cell|fax|whatsapp|dial|telefon|téléphone|teléfono|телефон)"
 #: Kind -> pattern, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -29,12 +31,30 @@ PATTERNS = {
     "card": r"(?<![\w.+-])\d{4}(?:[\x20-]?\d){9,15}(?!\w)",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{8,15}|(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)[\x20.-]?|\d{2,4}[\x20.-])\d{3,4}[\x20.-]?\d{3,4})(?!\w)",
+    "phone": "|".join((
+        r"(?<![\w+])\+(?=(?:[\x20.()-]{0,2}\d){8,15}(?!\d))\d{1,3}(?:[\x20.-]?\(\d{1,4}\))?(?:[\x20.-]?\d{1,14})+(?!\w)",
+        r"(?<![\w+.,-])(?<!\d\x20)(?:1[\x20.-])?(?:\(\d{3}\)\x20?\d{3}[\x20.-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.|\d{3}\x20\d{3}\x20)\d{4}(?![\w-])",
+        r"(?<![\w+.,-])(?<!\d\x20)0\d(?:[\x20.-]\d\d){4}(?![\w-]|\x20\d)",
+        rf"(?<=(?<!\p{{L}}){_PHONE_WORDS}[.:]?\x20)(?=(?:[\x20.()-]{{0,2}}\d){{7,12}}(?!\d))\(?\d{{2,12}}\)?(?:[\x20.-]?\d{{2,5}}){{0,4}}(?!\w)")),
 }
 ANY = "|".join(PATTERNS.values())
 _WOMAN, _MAN = r"Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|г-жа|госпожа", r"Mr|Herr|Monsieur|Sr|Señor|г-н|господин"
-#: Title, and one or two capitalised words.
-NAME = rf"(?<!\p{{L}})({_WOMAN}|{_MAN})\.?\x20(\p{{Lu}}\p{{Ll}}+)(?:\x20(\p{{Lu}}\p{{Ll}}+))?(?!\p{{L}})"
+_EITHER = "Dr|Prof|Professor|Doctor|Docteur|Doctora|д-р|профессор"
+#: Frequent given names, which tell a name without a title if another capitalised word follows.
+WOMEN = """Alice Amanda Amy Andrea Angela Anna Anne Barbara Brenda Carol Caroline Catherine Christine Claire Cynthia Deborah Debra
+Diana Donna Dorothy Elizabeth Emily Emma Eva Frances Hannah Heather Helen Jane Janet Jennifer Jessica Julia Julie Karen Katherine
+Kathleen Kimberly Laura Linda Lisa Lucia Maria Marie Margaret Martha Mary Melissa Michelle Nancy Nicole Olivia Pamela Patricia
+Rachel Rebecca Ruth Samantha Sandra Sarah Sharon Sofia Sophie Stephanie Susan Teresa Анна Елена Ирина Мария Наталья Ольга Светлана
+Татьяна""".split()
+MEN = """Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Dennis Donald Edward Eric Francisco
+George Gregory Hans Henry Jacob James Jason Jean Jeffrey Jerry John Jonathan Jorge Jose Joseph Joshua Juan Justin Kenneth Kevin
+Klaus Larry Luis Manuel Matthew Michael Miguel Nicholas Patrick Paul Pedro Peter Philippe Pierre Raymond Richard Robert Ronald
+Samuel Scott Stephen Steven Thomas Timothy William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай
+Сергей""".split()
+_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)*+"
+#: A title with one or two names, or a given name with another.
+NAME = (rf"(?<!\p{{L}})(?:({_WOMAN}|{_MAN}|{_EITHER})\.?\x20|(?=\p{{Lu}})(?=(?:{'|'.join(WOMEN + MEN)})(?:-\p{{L}}+)?\x20{_WORD}(?!\p{{L}})))"
+        rf"({_WORD})(?:\x20({_WORD}))?(?!\p{{L}})")
 #: Syllables that names are made of, for Latin and Cyrillic script.
 _LATIN = "ba be bo da de do fa fe ga go ka ke la le lo ma me mi na ne ni ra re ri sa se ta te ti va ve vi".split()
 _CYRILLIC = "ба бе бо да де до фа фе га го ка ке ла ле ло ма ме ми на не ни ра ре ри са се та те ти ва ве ви".split()
@@ -74,14 +94,19 @@ def _surrogate(key: str) -> Column:
         (F.length(o) == 3) | (extra > 0), 100 + _draw(key, i, 156)).when(F.length(o) == 2, 10 + _draw(key, i, 90))
         .otherwise(_draw(key, i, 10)).cast("string"))
 
-    def name(syllables: list[str], woman: str, man: str, family: str) -> Column:
-        parts = F.transform(F.sequence(F.lit(1), F.col("attempt") + 3), lambda i: F.element_at(
-            F.array(*[F.lit(s) for s in syllables]), (_draw(key, i, len(syllables)) + 1).cast("int")))
-        end = F.when(F.col("kind") == "woman", woman).when(F.col("kind") == "man", man).otherwise(family)
-        return F.initcap(F.concat(F.array_join(parts, ""), end))
+    def name(syllables: list[str], woman: str, man: str, given: str, family: str) -> Column:
+        end = F.when(F.col("kind") == "woman", woman).when(F.col("kind") == "man", man).when(F.col("kind") == "given", given).otherwise(family)
 
-    named = F.when(entity.rlike(r"\p{IsCyrillic}"), name(_CYRILLIC, "на", "н", "нко")).otherwise(name(_LATIN, "na", "n", "ns"))
-    return (F.when(F.col("kind").isin("woman", "man", "family"), named)
+        def word(number: Column) -> Column:
+            parts = F.transform(F.sequence(F.lit(1), F.col("attempt") + 3), lambda i: F.element_at(
+                F.array(*[F.lit(s) for s in syllables]), (_draw(key, i + 1000 * number, len(syllables)) + 1).cast("int")))
+            return F.initcap(F.concat(F.array_join(parts, ""), end))
+
+        # Compound names stay compound.
+        return F.concat(F.regexp_extract("entity", "^.['’]", 0), F.array_join(F.transform(F.split("entity", "-"), lambda _, i: word(i)), "-"))
+
+    named = F.when(entity.rlike(r"\p{IsCyrillic}"), name(_CYRILLIC, "на", "н", "ни", "нко")).otherwise(name(_LATIN, "na", "n", "ni", "ns"))
+    return (F.when(F.col("kind").isin("woman", "man", "given", "family"), named)
             .when(F.col("kind") == "ip", F.array_join(octets, "."))
             .when((F.col("kind") == "card") & valid, F.concat(body, _luhn(body)))
             .otherwise(F.concat(mapped, tail)))
@@ -94,8 +119,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     while True:
         first = (drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("first"), F.count("*").alias("n"))
                  .where("n > 1").drop("n"))
-        known = drawn.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("known"))
-        checked = drawn.join(first, ["kind", "surrogate"], "left").join(known, ["kind", "surrogate"], "left")
+        known = drawn.select(F.col("entity").alias("surrogate"), F.lit(True).alias("known")).distinct()
+        checked = drawn.join(first, ["kind", "surrogate"], "left").join(known, "surrogate", "left")
         again = F.col("known").isNotNull() | (F.col("first").isNotNull() & (F.col("entity") != F.col("first")))
         if checked.where(again).isEmpty():
             return drawn.select("kind", "entity", "surrogate")
@@ -127,7 +152,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
                          .otherwise(F.regexp_replace("mention", r"[^A-Za-z0-9]", ""))))
     titled = texts.select("address", F.explode(F.regexp_extract_all("text", F.lit(NAME), 0)).alias("found"))
     one, two = F.regexp_extract("found", NAME, 2), F.regexp_extract("found", NAME, 3)
-    given = F.when(F.regexp_extract("found", NAME, 1).rlike(f"^(?:{_WOMAN})$"), "woman").otherwise("man")
+    title, first = F.regexp_extract("found", NAME, 1), F.split(one, "-")[0]
+    given = (F.when(title.rlike(f"^(?:{_WOMAN})$"), "woman").when(title.rlike(f"^(?:{_MAN})$"), "man")
+             .when(first.isin(WOMEN), "woman").when(first.isin(MEN), "man").otherwise("given"))
     words = F.when(two == "", F.array(F.struct(one.alias("w"), F.lit("family").alias("k")))).otherwise(
         F.array(F.struct(one.alias("w"), given.alias("k")), F.struct(two.alias("w"), F.lit("family").alias("k"))))
     names = (titled.select("address", F.inline(words)).distinct()
@@ -139,14 +166,15 @@ def _mentions(texts: DataFrame) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text") -> DataFrame:
     """``docs`` with each personal detail in the text replaced, and n_replaced, the number replaced.
 
-    A name found after a title is replaced wherever the text has it, with or without title. The
+    A name found once is replaced wherever the text has it, with or without title. An
+    empty table gives no rows. The
     key must stay secret: who has it can test guesses.
     """
     spark = docs.sparkSession
     text = F.col(text_col)
     private = F.coalesce(text.rlike(ANY) | text.rlike(NAME), F.lit(False))
     rest = docs.where(~private).withColumn("n_replaced", F.lit(0).cast("long"))
-    keyed = docs.where(private).withColumn("text address", F.sha2(text, 256))
+    keyed = materialize_stage(docs.where(private).withColumn("text address", F.sha2(text, 256)), new_run_dir(spark, "private-texts"))
     texts = keyed.select(F.col("text address").alias("address"), text.alias("text"))
     mentions = materialize_stage(_mentions(texts).distinct(), new_run_dir(spark, "mentions"))
     assigned = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
@@ -155,7 +183,8 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     found = mentions.join(assigned, ["kind", "entity"]).select("address", "at", "mention", put.alias("put"))
     by_text = found.groupBy(F.col("address").alias("text address")).agg(
         F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "put")))).alias("plain puts"),
-        F.array_sort(F.collect_list(F.when(F.col("at").isNull(), F.struct("mention", "put")))).alias("name puts"))
+        # Longer names first, as they can hold shorter ones.
+        F.array_sort(F.collect_list(F.when(F.col("at").isNull(), F.struct(-F.length("mention"), "mention", "put")))).alias("name puts"))
     gaps = F.split(text, ANY, -1)
     joined = F.array_join(F.transform(gaps, lambda gap, i: F.concat(
         gap, F.coalesce(F.get(F.col("plain puts"), i)["put"], F.lit("")))), "")

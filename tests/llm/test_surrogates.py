@@ -40,6 +40,21 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.search("г-жа [А-Я][а-я]+на [А-Я][а-я]+", got[42].text) and "Иванова" not in got[42].text
 
 
+def test_ordinary_numbers_stay_and_phones_and_names_go(spark):
+    """Texts made up for the test."""
+    plain = ["The city has 20 000 000 people", "part 1234-567-8901 costs 10 500 300 won", "Call 12 people, +5 10 15 and 100 200 300 400"]
+    private = {
+        "Call 5551234567 or +33 6 12 34 56 78": "5551234567|6 12 34|56 78", "Tél 06 12 34 56 78, or (749) 555-9729.": "12 34|9729",
+        "Dr. Anna Smith and Prof. Jones, Anna Smith": "Anna|Smith|Jones", "Mr. O'Brien's and Mr. McDonald": "Brien|Donald",
+        "Mrs. Anna-Maria Smith, or Anna-Maria": "Anna|Maria|Smith", "I met John Miller. Miller left.": "John|Miller"}
+    docs = documents(spark, [(i, t, "a", 1) for i, t in enumerate([*plain, *private])])
+    got = [r.text for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert got[:3] == plain
+    for (before, gone), after in zip(private.items(), got[3:], strict=True):
+        assert not re.search(gone, after), (before, after)
+        assert re.sub(r"\d", "0", re.sub(r"[^\W\d_]+", "a", after)) == re.sub(r"\d", "0", re.sub(r"[^\W\d_]+", "a", before))
+
+
 def test_surrogates_follow_from_the_key(spark):
     docs = documents(spark, PRIVATE)
     one, two, other = (sorted(r.text for r in replace_personal_data(docs, k).collect()) for k in ("key", "key", "other"))
