@@ -173,8 +173,10 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     spark = docs.sparkSession
     text = F.col(text_col)
     private = F.coalesce(text.rlike(ANY) | text.rlike(NAME), F.lit(False))
-    rest = docs.where(~private).withColumn("n_replaced", F.lit(0).cast("long"))
-    keyed = materialize_stage(docs.where(private).withColumn("text address", F.sha2(text, 256)), new_run_dir(spark, "private-texts"))
+    # The patterns take most of the time, so each text is searched once and the outcome written.
+    searched = materialize_stage(docs.withColumn("text address", F.when(private, F.sha2(text, 256))), new_run_dir(spark, "searched-texts"))
+    rest = searched.where("`text address` IS NULL").drop("text address").withColumn("n_replaced", F.lit(0).cast("long"))
+    keyed = searched.where("`text address` IS NOT NULL")
     texts = keyed.select(F.col("text address").alias("address"), text.alias("text"))
     mentions = materialize_stage(_mentions(texts).distinct(), new_run_dir(spark, "mentions"))
     assigned = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
