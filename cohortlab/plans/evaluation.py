@@ -45,3 +45,8 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 def calibration_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean predicted probability against observed AKI rate in ten score bins per model."""
     return metrics.calibration_curve(_scores(spark, source_dir), 10)
+
+
+def auc_difference_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether one classifier's AUC really differs from another's on the same stays."""
+    return metrics.auc_difference_test(_scores(spark, source_dir))

@@ -106,3 +106,30 @@ SELECT k.model, CAST(ROW_NUMBER() OVER (PARTITION BY k.model ORDER BY k.score DE
        k.score AS threshold, k.fps / pn.N AS fpr, k.tps / pn.P AS tpr
 FROM k JOIN pn ON pn.model = k.model
 WHERE pn.P > 0 AND pn.N > 0"""
+
+# Placements by comparing every positive with every negative; the normal distribution by Simpson's rule.
+AUC_DIFFERENCE_SQL = """
+WITH scores AS (SELECT DISTINCT model, icustay_id, label, score FROM model_scores),
+both_scored AS (
+    SELECT a.model AS model_a, b.model AS model_b, icustay_id, a.label, a.score AS score_a, b.score AS score_b
+    FROM scores a JOIN scores b USING (icustay_id) WHERE a.model < b.model
+),
+compared AS (
+    SELECT p.model_a, p.model_b, p.icustay_id AS positive, n.icustay_id AS negative,
+           (sign(p.score_a - n.score_a) - sign(p.score_b - n.score_b)) / 2.0::DOUBLE AS d
+    FROM both_scored p JOIN both_scored n USING (model_a, model_b) WHERE p.label = 1 AND n.label = 0
+),
+pos AS (SELECT model_a, model_b, positive, avg(d) AS d FROM compared GROUP BY ALL),
+neg AS (SELECT model_a, model_b, negative, avg(d) AS d FROM compared GROUP BY ALL),
+errors AS (
+    SELECT model_a, model_b, n_pos, n_neg, auc_diff, sqrt(var_pos / n_pos + var_neg / n_neg) AS std_error
+    FROM (SELECT model_a, model_b, count_if(label = 1) AS n_pos, count_if(label = 0) AS n_neg FROM both_scored GROUP BY ALL)
+    LEFT JOIN (SELECT model_a, model_b, avg(d) AS auc_diff, var_samp(d) AS var_pos FROM pos GROUP BY ALL) USING (model_a, model_b)
+    LEFT JOIN (SELECT model_a, model_b, var_samp(d) AS var_neg FROM neg GROUP BY ALL) USING (model_a, model_b)
+),
+tested AS (SELECT *, auc_diff / nullif(std_error, 0) AS z FROM errors)
+SELECT model_a, model_b, n_pos, n_neg, round(auc_diff, 6) AS auc_diff, round(std_error, 6) AS std_error, round(z, 6) AS z_value,
+       round(1 - sqrt(2 / pi()) * abs(z) / 6000 * (
+           SELECT sum(CASE WHEN i IN (0, 2000) THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END * exp(-pow(z * i / 2000, 2) / 2))
+           FROM range(2001) steps(i)), 6) AS p_value
+FROM tested"""

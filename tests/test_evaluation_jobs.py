@@ -16,6 +16,7 @@ CASES = [
     ("roc_curve", jobs.roc_curve, sql.ROC_CURVE_SQL),
     ("compare_models", jobs.compare_models, sql.MODEL_COMPARISON_SQL),
     ("calibration_curve", jobs.calibration_curve, sql.CALIBRATION_CURVE_SQL),
+    ("auc_difference_test", jobs.auc_difference_test, sql.AUC_DIFFERENCE_SQL),
 ]
 
 
@@ -60,3 +61,15 @@ def test_roc_curve_ends_at_one_one(spark, sf01):
         assert (g.fpr.iloc[0], g.tpr.iloc[0]) == (0.0, 0.0)
         assert (g.fpr.iloc[-1], g.tpr.iloc[-1]) == (1.0, 1.0)
         assert list(g.point_index) == list(range(len(g)))
+
+
+def test_auc_difference_without_enough_rows_is_null(spark):
+    rows = [(m, i, label, s) for m, scores in (("a", (0.9, 0.2, 0.4)), ("b", (0.1, 0.2, 0.4)))
+            for i, (label, s) in enumerate(zip((1, 0, 0), scores))]
+    scored = spark.createDataFrame(rows, "model string, icustay_id long, label int, score double")
+    one = metrics.auc_difference_test(scored).first()
+    assert (one.n_pos, one.n_neg, one.auc_diff, one.std_error, one.p_value) == (1, 2, 1.0, None, None)
+    assert metrics.auc_difference_test(scored.where("label = 0")).first().auc_diff is None
+    same = scored.unionByName(scored.selectExpr("model", "icustay_id + 3 AS icustay_id", "label", "score")).where("model = 'a'")
+    same = metrics.auc_difference_test(same.unionByName(same.selectExpr("'c'", "icustay_id", "label", "2 * score").toDF(*same.columns))).first()
+    assert (same.auc_diff, same.std_error, same.z_value, same.p_value) == (0.0, 0.0, None, None)
