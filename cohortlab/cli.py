@@ -7,6 +7,7 @@ export-features  write the feature table as CSV to ``--out``; print rows and AKI
 wide-extract     build the wide per-stay extract under ``--out``
 clean-wide       clean and label the wide extract; ``--out``/labelled.csv can be trained on
 train            prepare, select, fit the three classifiers, save the forest under ``--out``
+score            score the rows of a CSV by the saved forest ``--model``; write them as CSV to ``--out``
 evaluate         retrain, score the holdout, write reports under ``--out``, print the summary
 ingest           clean chartevents and labevents into ``--out`` (clean + quarantine tables)
 
@@ -24,12 +25,15 @@ from cohortlab.session import build_session
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlab", description=__doc__.split("\n")[0])
     parser.add_argument("command", choices=[
-        "features", "export-features", "wide-extract", "clean-wide", "train", "evaluate", "ingest"])
-    parser.add_argument("--source", required=True, help="folder holding the source tables (Parquet), or a CSV with --target")
+        "features", "export-features", "wide-extract", "clean-wide", "train", "score", "evaluate", "ingest"])
+    parser.add_argument("--source", required=True, help="folder holding the source tables (Parquet), or a CSV to score or to train on with --target")
     parser.add_argument("--target", help="column of 0 and 1 in the CSV to train on")
+    parser.add_argument("--model", help="folder of a forest that train saved")
     parser.add_argument("--out", required=True, help="output folder or file path")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] (default: from spark-submit)")
     args = parser.parse_args(argv)
+    if args.command == "score" and not args.model:
+        parser.error("score needs --model")
 
     from pyspark.sql import SparkSession
 
@@ -68,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"forest folder: {trained.forest_path}")
         else:
             training.evaluate_classifiers(rows, out, *columns).show(truncate=False)
+    elif args.command == "score":
+        from cohortlab.plans.scoring import score_csv_rows
+
+        print(f"rows scored: {score_csv_rows(spark, args.source, args.model, args.out.rstrip('/')).count()}")
     elif args.command == "ingest":
         from cohortlab.plans.ingest import ingest_chartevents, ingest_labevents
 

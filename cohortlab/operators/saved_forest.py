@@ -58,14 +58,19 @@ class ScoringForest:
         key = steps.pop("key")
         return cls(Preprocessing(**steps), spark.read.parquet(f"{path}/donors"), PipelineModel.load(f"{path}/model"), key)
 
+    @property
+    def inputs(self) -> list[str]:
+        """Columns that rows to score must have, beside the key."""
+        indicators = set(prep.one_hot_names(self.steps.levels))
+        return [*(c for c in self.steps.columns if c not in indicators), *self.steps.levels]
+
     def score(self, features: DataFrame) -> DataFrame:
         """Key, probability of class 1 and prediction for each feature row, whatever other rows there are.
 
         Gaps are filled from the nearest donors and unseen categories count as none.
         """
         key, columns, levels = self.key, self.steps.columns, self.steps.levels
-        indicators = set(prep.one_hot_names(levels))
-        encoded = prep.apply_one_hot(features.select(key, *[c for c in columns if c not in indicators], *levels), levels)
+        encoded = prep.apply_one_hot(features.select(key, *self.inputs), levels)
         # A row may be among the donors as well, so the two kinds get keys of their own.
         new = encoded.select((F.col(key) * 2).alias(key), *[F.col(c).cast("double").alias(c) for c in columns])
         known = self.donors.select((F.col(key) * 2 + 1).alias(key), *[F.col(c).cast("double").alias(c) for c in columns])

@@ -328,6 +328,11 @@ def evaluate_aki_classifiers(spark: SparkSession, source_dir: str, out_dir: str
     return evaluate_classifiers(feature_table(spark, source_dir), out)
 
 
+def feature_name(column: str) -> str:
+    """Name that a CSV's column has as a feature: without dots, and apart from the jobs' own columns."""
+    return re.sub("[.`]", "_", column) + "_" * (column.lower() in TAKEN)
+
+
 def read_labelled_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Rows of any headed CSV for training: types are inferred and ``CSV_ROW`` numbers the rows.
 
@@ -339,8 +344,7 @@ def read_labelled_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
         raise ValueError(f"{path} has no column {target}")
     filled = rows.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(rows.columns)]).first()
     numeric = numeric_columns(rows)
-    names = {c: re.sub("[.`]", "_", c) + "_" * (c.lower() in TAKEN) for c in rows.columns}
-    used = [F.col(f"`{c}`").cast("double" if c in numeric else "string").alias(names[c])
+    used = [F.col(f"`{c}`").cast("double" if c in numeric else "string").alias(feature_name(c))
             for i, c in enumerate(rows.columns) if filled[f"n{i}"] and c != target]
     label = F.col(f"`{target}`").cast("int").alias(TARGET)
     wrong = rows.where(~F.coalesce(label.isin(0, 1), F.lit(False))).count()
