@@ -1,4 +1,4 @@
-"""Early warning of kidney injury: an hour-by-hour table of what was known about each stay."""
+"""Early warning of kidney injury: what was known about each stay hour by hour, and what alerts on it are worth."""
 
 from __future__ import annotations
 
@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.cohort import ADMISSION_KEYS
 from cohortlab.operators.events import CREATININE_ITEM, VITAL_ITEMS, creatinine_readings, valid_chart_values
+from cohortlab.operators.models import fit_random_forest, score_model
+from cohortlab.operators.prepare import with_class_weights
+from cohortlab.operators.ranking import exact_quantiles
 from cohortlab.plans.cohort import FeaturePipeline
 from cohortlab.plans.events import onset_of_aki
-from cohortlab.plans.wide_extract import LAB_ITEMS, LAB_PLACEHOLDER
-from cohortlab.session import checkpoint
+from cohortlab.plans.wide_extract import LAB_ITEMS, LAB_PLACEHOLDER, score_by_other_folds
+from cohortlab.session import checkpoint, new_run_dir
+from cohortlab.sources.stage import materialize_stage
 
 LAST_HOUR = 120
+THRESHOLDS = range(10, 100, 10)
+#: Levels of a tree. A stay's hours resemble each other, so deeper trees would learn single stays.
+DEPTH = 8
 #: Hours ahead of each row in which AKI is looked for.
 AHEAD = 48
 MEASURES = {**VITAL_ITEMS, "creatinine": (CREATININE_ITEM,), **{name: (item,) for name, item in LAB_ITEMS.items()}}
@@ -58,3 +65,43 @@ def hourly_risk_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was known about each stay at each hour, and whether AKI begins within the next 48 hours."""
     rows = hourly_risk(FeaturePipeline.from_dir(spark, source_dir))
     return rows.select("subject_id", "icustay_id", "hour", *MEASURES, "aki_next_48h")
+
+
+def _hourly_scores(train: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Scores by a class-weighted forest; gaps take the mean of the rows it learns from."""
+    means = train.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in MEASURES]).first().asDict()
+    columns = ["icustay_id", "hour", *MEASURES, "aki_next_48h"]
+    weighted = with_class_weights(train.select(*columns).fillna(means), "aki_next_48h", "weight")
+    forest = fit_random_forest(weighted, ["hour", *MEASURES], "aki_next_48h", "weight", max_depth=DEPTH, key="icustay_id")
+    rows = held_out.select(*columns).fillna(means).withColumn("row", F.struct("icustay_id", "hour"))
+    return score_model(forest, rows, "row", "aki_next_48h", "").select("row.*", "score")
+
+
+def judge_alerts(scored: DataFrame) -> DataFrame:
+    """Alerts at each threshold: a stay is alerted once, at its first hour that reaches the threshold.
+
+    An alert is true if AKI begins within the next 48 hours. Without any rows all counts are 0.
+    """
+    lead = F.expr("timestampdiff(MICROSECOND, time, onset_time) / 3.6e9")
+    alert = F.struct("hour", F.col("label").alias("true"), lead.alias("lead"))
+    stays = scored.groupBy("icustay_id").agg(
+        F.max("label").alias("aki"), *[F.min(F.when(F.col("score") >= t / 100, alert)).alias(f"at_{t}") for t in THRESHOLDS])
+    each = F.array(*[F.struct(F.lit(t).alias("threshold_pct"), F.col(f"at_{t}").alias("alert")) for t in THRESHOLDS])
+    alerts = checkpoint(stays.select("aki", F.inline(each)))
+    true = F.col("alert.true") == 1
+    counts = alerts.groupBy("threshold_pct").agg(
+        F.count("*").alias("n_stays"), F.sum("aki").alias("n_aki_stays"), F.count("alert").alias("n_alerted"), F.count_if(true).alias("n_true_alerts"))
+    leads = exact_quantiles(alerts.where(true).select("threshold_pct", "alert.lead"), ["threshold_pct"], "lead", {"median_lead_hours": 0.5})
+    grid = scored.sparkSession.createDataFrame([(t,) for t in THRESHOLDS], "threshold_pct int")
+    return grid.join(counts, "threshold_pct", "left").fillna(0).join(leads, "threshold_pct", "left")
+
+
+def early_warning_alerts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many stays hourly alerts would reach at each threshold, how many rightly and how early.
+
+    Every hour is scored by a forest that never saw the patient; the scored hours are kept under ``scored_hours``.
+    """
+    out = (out_dir or new_run_dir(spark, "early-warning")).rstrip("/")
+    scored = score_by_other_folds(hourly_risk(FeaturePipeline.from_dir(spark, source_dir)), label="aki_next_48h",
+                                  key=("icustay_id", "hour"), carry=("time", "onset_time"), fit_and_score=_hourly_scores)
+    return judge_alerts(materialize_stage(scored, f"{out}/scored_hours"))
