@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 
 from cohortlab.session import checkpoint
 
+#: Number of a row's range.
+RANGE = "_rt_bucket"
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -34,40 +37,46 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
-def running_totals(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],
-                   values: Mapping[str, str | Column], buckets: int | None = None) -> DataFrame:
-    """Add one inclusive running sum per ``values`` entry (output name -> summed expression).
+def in_ranges(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column], buckets: int | None = None) -> DataFrame:
+    """Write the rows in ranges of ``(part_cols, order_cols)``, numbered in that order in the column ``RANGE``."""
+    ranged = df.repartitionByRange(_bucket_count(df, buckets), *[F.col(c) for c in part_cols], *order_cols)
+    return checkpoint(ranged.withColumn(RANGE, F.spark_partition_id()))
 
-    Sums run within ``part_cols`` in ``order_cols``, which must order the rows of a part
-    uniquely for the result to be exact.
-    """
-    part_cols = list(part_cols)
-    order_cols = list(order_cols)
-    names = list(values)
-    nb = _bucket_count(df, buckets)
-    staged = df.select(
+
+def totals_in_ranges(ranged: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],
+                     values: Mapping[str, str | Column]) -> DataFrame:
+    """Running sums, as ``running_totals`` adds them, over rows that ``in_ranges`` has placed."""
+    part_cols, names = list(part_cols), list(values)
+    ranged = ranged.select(
         "*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_rt_v{i}") for i, v in enumerate(values.values())]
     )
-    ranged = staged.repartitionByRange(nb, *[F.col(c) for c in part_cols], *order_cols)
-    ranged = checkpoint(ranged.withColumn("_rt_bucket", F.spark_partition_id()))
-
-    totals = ranged.groupBy("_rt_bucket", *part_cols).agg(
+    totals = ranged.groupBy(RANGE, *part_cols).agg(
         *[F.sum(f"_rt_v{i}").alias(f"_rt_t{i}") for i in range(len(names))]
     )
-    before = Window.partitionBy(*part_cols).orderBy("_rt_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*part_cols).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_rt_bucket", *part_cols,
+        RANGE, *part_cols,
         *[F.coalesce(F.sum(f"_rt_t{i}").over(before), F.lit(0)).alias(f"_rt_o{i}") for i in range(len(names))],
     )
-    inside = Window.partitionBy("_rt_bucket", *part_cols).orderBy(*order_cols).rowsBetween(
+    inside = Window.partitionBy(RANGE, *part_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = ranged.join(offsets, ["_rt_bucket", *part_cols], "inner")
+    out = ranged.join(offsets, [RANGE, *part_cols], "inner")
     out = out.select(
         "*", *[(F.col(f"_rt_o{i}") + F.sum(f"_rt_v{i}").over(inside)).alias(name) for i, name in enumerate(names)]
     )
-    helper = ["_rt_bucket"] + [f"_rt_{k}{i}" for i in range(len(names)) for k in ("v", "o")]
-    return out.drop(*helper)
+    return out.drop(RANGE, *[f"_rt_{k}{i}" for i in range(len(names)) for k in ("v", "o")])
+
+
+def running_totals(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],
+                   values: Mapping[str, str | Column], buckets: int | None = None) -> DataFrame:
+    """Add one inclusive running sum per ``values`` entry (output name -> summed expression).
+
+    Sums run within ``part_cols`` in ``order_cols``, which must order the rows of a part
+    uniquely for the result to be exact.
+    """
+    part_cols, order_cols = list(part_cols), list(order_cols)
+    return totals_in_ranges(in_ranges(df, part_cols, order_cols, buckets), part_cols, order_cols, values)
 
 
 def rank_within(df: DataFrame, part_cols: Iterable[str], order_cols: Iterable[str | Column],

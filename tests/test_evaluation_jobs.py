@@ -73,3 +73,14 @@ def test_auc_difference_without_enough_rows_is_null(spark):
     same = scored.unionByName(scored.selectExpr("model", "icustay_id + 3 AS icustay_id", "label", "score")).where("model = 'a'")
     same = metrics.auc_difference_test(same.unionByName(same.selectExpr("'c'", "icustay_id", "label", "2 * score").toDF(*same.columns))).first()
     assert (same.auc_diff, same.std_error, same.z_value, same.p_value) == (0.0, 0.0, None, None)
+
+
+def test_roc_points_lie_where_the_curve_bends(spark):
+    scored = spark.range(600).selectExpr("'m' AS model", "id % 97 / 97D AS score", "CAST(id % 97 % 7 < 3 AS int) AS label")
+    counts = {r.score: (r.pos, r.neg) for r in metrics.score_counts(scored).collect()}
+    steps = sorted(counts, reverse=True)
+    kept = [s for i, s in enumerate(steps) if i in (0, len(steps) - 1) or counts[s] != counts[steps[i + 1]]]
+    for thinned, wanted in ((True, kept), (False, steps)):
+        rows = sorted(metrics.roc_curve(scored, thinned).collect(), key=lambda r: r.point_index)
+        assert [r.threshold for r in rows] == [math.inf, *wanted]
+        assert [r.point_index for r in rows] == list(range(len(wanted) + 1))
