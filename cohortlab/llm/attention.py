@@ -9,6 +9,7 @@ costs the square root of the vocabulary too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -49,106 +50,131 @@ def windows(tokens: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.nda
     begins = np.concatenate([[0], np.cumsum(lengths)])
     at = (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)) * SCORED
     inside = at[:, None] + np.arange(-CONTEXT - 2, SCORED)
-    padded = np.append(tokens, 0)
+    padded = np.append(tokens, tokens.dtype.type(0))
     values = padded[np.clip(begins[text][:, None] + inside, 0, len(tokens))]
     inputs = np.where(inside[:, :-1] >= 0, values[:, :-1], start)
     targets = np.where(inside[:, -SCORED:] < lengths[text][:, None], values[:, -SCORED:], -1)
     return inputs, targets
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
-
-
-def _states(m: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
-    """What the model knows before each target, and what the gradients need."""
-    x = m["token"][inputs[:, 1:]] + m["before"][inputs[:, :-1]]
-    asks, keys, values = x[:, CONTEXT:] @ m["query"], x @ m["key"], x @ m["value"]
-    weights = _softmax(asks @ keys.transpose(0, 2, 1) * np.float32(SIZE ** -0.5) + (m["place"] + _MASK))
-    return x[:, CONTEXT:] + weights @ values, x, asks, keys, values, weights
-
-
 def _with(x: np.ndarray, last: np.ndarray | float) -> np.ndarray:
     """``x`` with one more component, so that a product adds or sums without another pass."""
-    out = np.empty((*x.shape[:-1], x.shape[-1] + 1), dtype=np.float32)
+    out = np.empty((*x.shape[:-1], x.shape[-1] + 1), dtype=x.dtype)
     out[..., :-1], out[..., -1] = x, last
     return out
 
 
-def log_probabilities(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target; 0 where there is none."""
-    x = m["token"][inputs[:, 1:]]
-    x += m["before"][inputs[:, :-1]]
+class _States(NamedTuple):
+    """What the model knows before each target, and the steps to it that the gradients need."""
+
+    hidden: np.ndarray
+    mixed: np.ndarray
+    x: np.ndarray
+    asks: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
+    weights: np.ndarray
+    total: np.ndarray
+
+
+def _states(m: dict[str, np.ndarray], inputs: np.ndarray) -> _States:
+    x = m["token"].take(inputs[:, 1:], axis=0)
+    x += m["before"].take(inputs[:, :-1], axis=0)
     seen = x[:, CONTEXT:]
-    asks, keys = seen @ (m["query"] * np.float32(SIZE ** -0.5)), x @ m["key"]
+    asks, keys, values = seen @ (m["query"] * np.float32(SIZE ** -0.5)), x @ m["key"], _with(x @ m["value"], 1)
     # Scores are taken relative to a position's own, which keeps their sums from vanishing.
-    own = (asks * keys[:, CONTEXT:]).sum(axis=-1)
+    own = np.einsum("bij,bij->bi", asks, keys[:, CONTEXT:])
     weights = _with(asks, -own) @ _with(keys, 1).transpose(0, 2, 1)
     weights += m["place"] + _MASK
-    found = np.exp(weights, out=weights) @ _with(x @ m["value"], 1)
-    real = targets >= 0
-    states, wanted = _with(seen + found[..., :-1] / found[..., -1:], 1)[real], targets[real]
-    group, member = np.divmod(wanted.astype(np.uint16), np.uint16(m["member"].shape[2]))  # 16 bits sort fast
-    order = np.argsort(group, kind="stable")
-    states, group, member = states[order], group[order], member[order]
-    logits = states @ np.vstack([m["group"], m["group_bias"]])
-    log_p = logits[np.arange(len(group)), group] - np.log(np.exp(logits, out=logits).sum(axis=1))
-    borders = np.searchsorted(group, np.arange(m["member"].shape[0] + 1))
-    members = np.concatenate([m["member"], m["member_bias"][:, None]], axis=1)
-    for g in np.flatnonzero(np.diff(borders)):
-        rows = slice(borders[g], borders[g + 1])
-        logits = states[rows] @ members[g]
-        log_p[rows] += logits[np.arange(len(logits)), member[rows]] - np.log(np.exp(logits, out=logits).sum(axis=1))
-    out, back = np.zeros(targets.shape), np.empty(len(order))
-    back[order] = log_p
-    out[real] = back
+    found = np.exp(weights, out=weights) @ values
+    mixed = found[..., :-1] / found[..., -1:]
+    return _States(seen + mixed, mixed, x, asks, keys, values, weights, found[..., -1:])
+
+
+class _Choices:
+    """The targets in order, which puts each group's together, with the states before them."""
+
+    def __init__(self, m: dict[str, np.ndarray], hidden: np.ndarray, targets: np.ndarray):
+        real = np.flatnonzero(targets >= 0)
+        wanted = targets.ravel()[real].astype(np.min_scalar_type(m["member_bias"].size))  # 16 bits sort fast
+        order = np.argsort(wanted, kind="stable")
+        self.at, self.wanted = real[order], wanted[order].astype(np.int64)
+        self.states = _with(hidden.reshape(-1, SIZE).take(self.at, axis=0), 1)
+        self.groups = np.vstack([m["group"], m["group_bias"]])
+        self.members = np.concatenate([m["member"], m["member_bias"][:, None]], axis=1)
+        both = self.groups.T[:, None] + self.members.transpose(0, 2, 1)
+        self.rows = both.reshape(-1, SIZE + 1).take(self.wanted, axis=0)
+        self.log_p = np.einsum("ij,ij->i", self.states, self.rows)
+
+    def steps(self) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """The choice of the group (-1) and those within each group: targets, exponentials and their sums.
+
+        ``log_p`` is complete after the last.
+        """
+        borders = np.searchsorted(self.wanted, np.arange(len(self.members) + 1) * self.members.shape[2])
+        for g in (-1, *np.flatnonzero(np.diff(borders))):
+            rows = slice(borders[g], borders[g + 1]) if g >= 0 else slice(None)
+            e = self.states[rows] @ (self.members[g] if g >= 0 else self.groups)
+            total = np.exp(e, out=e) @ np.ones(e.shape[1], e.dtype)
+            self.log_p[rows] -= np.log(total)
+            yield g, rows, e, total[:, None]
+
+
+def log_probabilities(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Natural log probability of each target; 0 where there is none."""
+    choices = _Choices(m, _states(m, inputs).hidden, targets)
+    for _ in choices.steps():
+        pass
+    out = np.zeros(targets.size)
+    out[choices.at] = choices.log_p
+    return out.reshape(targets.shape)
+
+
+def _sum_rows(ids: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of each id below ``n``."""
+    ids = ids.ravel().astype(np.min_scalar_type(n))
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.append(len(ids) > 0, ids[1:] != ids[:-1]))
+    out = np.zeros((n, rows.shape[1]), rows.dtype)
+    out[ids[first]] = np.add.reduceat(rows.take(order, axis=0), first, axis=0)
     return out
 
 
 def gradients(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss and its gradients."""
-    g = {k: np.zeros_like(v) for k, v in m.items()}
-    real = targets >= 0
-    hidden, x, asks, keys, values, weights = _states(m, inputs)
-    states, wanted, n = hidden[real], targets[real], np.float32(max(1, real.sum()))
-    group, member = np.divmod(wanted, m["member"].shape[2])
-    each = np.arange(len(wanted))
-    p = _softmax(states @ m["group"] + m["group_bias"])
-    loss = -np.log(p[each, group] + 1e-30).sum()
-    p[each, group] -= 1
-    p /= n
-    g["group"], g["group_bias"] = states.T @ p, p.sum(axis=0)
-    d_states = p @ m["group"].T
-    order = np.argsort(group, kind="stable")
-    borders = np.searchsorted(group[order], np.arange(m["member"].shape[0] + 1))
-    for k in np.flatnonzero(np.diff(borders)):
-        rows = order[borders[k]:borders[k + 1]]
-        p = _softmax(states[rows] @ m["member"][k] + m["member_bias"][k])
-        at = np.arange(len(rows)), member[rows]
-        loss -= np.log(p[at] + 1e-30).sum()
-        p[at] -= 1
-        p /= n
-        g["member"][k], g["member_bias"][k] = states[rows].T @ p, p.sum(axis=0)
-        d_states[rows] += p @ m["member"][k].T
-    d_hidden = np.zeros_like(hidden)
-    d_hidden[real] = d_states
-    d_weights = d_hidden @ values.transpose(0, 2, 1)
-    d_values = weights.transpose(0, 2, 1) @ d_hidden
-    d_scores = weights * (d_weights - (d_weights * weights).sum(axis=-1, keepdims=True))
-    g["place"] = d_scores.sum(axis=0)
-    d_scores *= np.float32(SIZE ** -0.5)
-    d_asks, d_keys = d_scores @ keys, d_scores.transpose(0, 2, 1) @ asks
-    d_x = d_keys @ m["key"].T + d_values @ m["value"].T
+    s = _states(m, inputs)
+    c = _Choices(m, s.hidden, targets)
+    n = np.float32(max(1, len(c.at)))
+    d_states, (groups, _, width) = -c.rows, c.members.shape
+    d_members = -_sum_rows(c.wanted, c.states, groups * width).reshape(groups, width, -1).transpose(0, 2, 1)
+    d_groups = d_members.sum(axis=2).T
+    for g, rows, e, total in c.steps():
+        d_states[rows] += e @ (c.members[g] if g >= 0 else c.groups).T / total
+        d = d_members[g] if g >= 0 else d_groups
+        d += (c.states[rows] / total).T @ e
+    d_members, d_groups = d_members / n, d_groups / n
+    d_hidden = np.zeros((targets.size, SIZE), s.x.dtype)
+    d_hidden[c.at] = d_states[:, :-1] / n
+    d_hidden = d_hidden.reshape(s.hidden.shape)
+    d_mixed = d_hidden / s.total
+    d_scores = _with(d_mixed, -np.einsum("bij,bij->bi", d_mixed, s.mixed)) @ s.values.transpose(0, 2, 1)
+    d_scores *= s.weights
+    d_asks = d_scores @ s.keys * np.float32(SIZE ** -0.5)
+    d_keys, d_values = d_scores.transpose(0, 2, 1) @ s.asks, s.weights.transpose(0, 2, 1) @ d_mixed
+    d_x = d_keys @ m["key"].T
+    d_x += d_values @ m["value"].T
     d_x[:, CONTEXT:] += d_hidden + d_asks @ m["query"].T
-    g["query"] = np.tensordot(x[:, CONTEXT:], d_asks, ((0, 1), (0, 1)))
-    g["key"], g["value"] = np.tensordot(x, d_keys, ((0, 1), (0, 1))), np.tensordot(x, d_values, ((0, 1), (0, 1)))
-    flat = d_x.reshape(-1, SIZE)
-    for name, ids in (("token", inputs[:, 1:]), ("before", inputs[:, :-1])):
-        np.add.at(g[name], ids.ravel(), flat)
-    return float(loss / n), g
+    x, seen = s.x.reshape(-1, SIZE).T, s.x[:, CONTEXT:].reshape(-1, SIZE).T
+    # An input is one position's token and the next one's token before.
+    d_inputs = np.zeros((*inputs.shape, 2 * SIZE), s.x.dtype)
+    d_inputs[:, 1:, :SIZE], d_inputs[:, :-1, SIZE:] = d_x, d_x
+    d_inputs = _sum_rows(inputs, d_inputs.reshape(-1, 2 * SIZE), len(m["token"]))
+    return float(-c.log_p.sum(dtype=float) / n), {
+        "token": d_inputs[:, :SIZE], "before": d_inputs[:, SIZE:],
+        "place": (np.ones(len(inputs), s.x.dtype) @ d_scores.reshape(len(inputs), -1)).reshape(SCORED, _WINDOW),
+        "query": seen @ d_asks.reshape(-1, SIZE), "key": x @ d_keys.reshape(-1, SIZE), "value": x @ d_values.reshape(-1, SIZE),
+        "group": d_groups[:-1], "group_bias": d_groups[-1], "member": d_members[:, :-1], "member_bias": d_members[:, -1]}
 
 
 def batches(rng: np.random.Generator, n: int, size: int) -> Iterator[np.ndarray]:

@@ -2,8 +2,9 @@
 
 Learning documents give all their words to the frequency table and all their subwords to the
 model, in consecutive passages. The model is trained in rounds: every task improves a copy on
-its share of the passages, and the copies are averaged. Each passage serves one round. Scoring cuts whole texts into overlapping windows in which each
-subword is scored once, with the ones before it as context.
+its share of the passages, and the copies are averaged. Each passage serves one round. Scoring cuts
+the passages of whole texts into overlapping windows in which each subword is scored once, with
+the ones before it as context. Texts are encoded once, for both.
 
 The frequency table may hold any number of words. Words frequent enough that there can't be
 more than ``FREQUENT`` of them are broadcast; the others are looked up by a join.
@@ -20,6 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -35,12 +37,14 @@ from cohortlab.sources.stage import materialize_stage
 FREQUENT = 2_000_000
 #: Subwords of a passage, whole windows of them. All but a text's first also repeat the window before, as context.
 PASSAGE = 32 * attention.SCORED
-ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 4096, 4, 500, 64
+ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 12288, 4, 150, 256
 #: More passes over few passages would learn them by heart.
 MOST_PASSES = 40
 _PART = 4096
-#: Bytes of text scored at once.
-SCORED_BYTES = 8 << 20
+#: Bytes of text encoded at once; each distinct word among them is encoded once.
+ENCODED_BYTES = 8 << 20
+#: Passages and windows scored at once.
+SCORED_PASSAGES, SCORED_WINDOWS = 1024, 256
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def fit(passages: DataFrame, definition: str) -> tuple[Vocabulary, dict[str, np.
                 inputs, targets = vocabulary.passage_windows([ids for _, ids in rows], np.array([at for at, _ in rows]))
                 once = len(inputs) // BATCH + 1  # steps that show every window once
                 steps = max(once, min(LEAST_STEPS, MOST_PASSES * once))
-                flat = _flat(attention.train(model, inputs, targets, steps, batch=BATCH, rate=0.02 / (1 + turn), seed=turn))
+                flat = _flat(attention.train(model, inputs, targets, steps, batch=BATCH, rate=0.04 / (1 + turn), seed=turn))
                 parts = np.append(flat, np.zeros(-len(flat) % _PART, np.float32)).reshape(-1, _PART)
                 yield pd.DataFrame({"part": np.arange(len(parts)), "numbers": list(parts)})
 
@@ -170,27 +174,33 @@ def _look_up(words: pa.Array, hashes: np.ndarray, logs: np.ndarray) -> tuple[np.
     return h, np.where(frequent, logs[at], 0), frequent, real & ~frequent
 
 
-def _scorer(definition: str, vocabulary: Vocabulary, model: dict, hashes: np.ndarray, logs: np.ndarray) -> Callable:
+def _reader(definition: str, hashes: np.ndarray, logs: np.ndarray) -> Callable:
+    """Counts and logs of the words of texts, and the passages of their subwords."""
     encoder = word_encoder(definition)
 
-    def score(texts: list[str | None]) -> list:
+    def read(texts: list[str | None]) -> list:
         # The other separators of words are white space to the tokenizer as well.
         spaced = [(t or "").replace("\t", " ").replace("\r", " ").replace("\v", " ").replace("\f", " ") for t in texts]
         distinct, words, counts = encoder.split(spaced)
         h, log, frequent, rare = (column[words] for column in _look_up(distinct, hashes, logs))
         text, n = np.repeat(np.arange(len(texts)), counts), len(texts)
         n_frequent, n_rare = np.bincount(text[frequent], minlength=n), np.bincount(text[rare], minlength=n)
-        ids, lengths = encoder.ids(distinct, words, counts)
-        inputs, targets = vocabulary.windows(ids, lengths)
-        log_p = np.concatenate([attention.log_probabilities(model, inputs[i:i + 512], targets[i:i + 512]).sum(axis=1)
-                                for i in range(0, len(inputs), 512)])
-        of = np.repeat(np.arange(n), -(-(lengths + 1) // attention.SCORED))
-        others = np.bincount(np.repeat(np.arange(n), lengths), vocabulary.number[ids] == vocabulary.other, minlength=n)
+        passages = cut_passages(*encoder.ids(distinct, words, counts), encoder.vocabulary_size)
         return [n_frequent + n_rare + 1, n_frequent, np.bincount(text, log, minlength=n),
-                np.split(h[rare].view(np.int64), np.cumsum(n_rare)[:-1]),
-                (np.bincount(of, log_p, minlength=n) + others * vocabulary.log_other) / np.log(10)]
+                np.split(h[rare].view(np.int64), np.cumsum(n_rare)[:-1]), passages]
 
-    return score
+    return read
+
+
+def score_passages(vocabulary: Vocabulary, model: dict[str, np.ndarray], passages: list[bytes], at: np.ndarray) -> np.ndarray:
+    """Log10 probability of each passage, the ``at``-th of its text, after what comes before it."""
+    inputs, targets = vocabulary.passage_windows(passages, at)
+    log_p = np.concatenate([attention.log_probabilities(model, inputs[i:i + SCORED_WINDOWS], targets[i:i + SCORED_WINDOWS]).sum(axis=1)
+                            for i in range(0, len(inputs), SCORED_WINDOWS)])
+    log_p += (targets == vocabulary.other).sum(axis=1) * vocabulary.log_other
+    lengths = np.array([len(p) for p in passages]) // np.min_scalar_type(len(vocabulary.number) - 1).itemsize
+    windows = -(-lengths // attention.SCORED) - (at > 0)
+    return np.bincount(np.repeat(np.arange(len(passages)), windows), log_p, minlength=len(passages)) / np.log(10)
 
 
 def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, *, id_col: str = "doc_id",
@@ -213,31 +223,35 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer_json: str, *, id_co
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n, v = total["n"] + n_docs, total["v"] + (n_docs > 0)
 
-    added = T.StructType().add("passages", T.ArrayType(T.BinaryType()))
-
-    def encoder() -> Callable[[list[str | None]], list]:
-        def encode(texts: list[str | None]) -> list:
-            encoder = word_encoder(sent.value)
-            return [cut_passages(*encoder.encode(texts), encoder.vocabulary_size)]
-        return encode
-
-    passages = annotate(learning, "text", added, encoder, []).select(F.posexplode("passages").alias("at", "ids"))
-    passages = passages.withColumn("turn", F.monotonically_increasing_id() % ROUNDS)
-    passages = materialize_stage(passages, f"{root}/passages")
-    vocabulary, model = fit(passages, definition)
-
     often = n / FREQUENT
     frequent = counts.where(F.col("n") >= often).toPandas()
     hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    tables = spark.sparkContext.broadcast((vocabulary, model, hashes[order], np.log10(frequent["n"].to_numpy()[order] + 1.0)))
+    table = spark.sparkContext.broadcast((hashes[order], np.log10(frequent["n"].to_numpy()[order] + 1.0)))
     added = (T.StructType().add("n_tokens", "long").add("often_known", "long").add("often_log", "double")
-             .add("rare", T.ArrayType(T.LongType())).add("score", "double"))
-    scored = annotate(rows, "text", added, lambda: _scorer(sent.value, *tables.value), [id_col, "held_out"],
-                      chunk=SCORED_BYTES)
-    scored = materialize_stage(scored.withColumn("row", F.monotonically_increasing_id()), f"{root}/scores")
+             .add("rare", T.ArrayType(T.LongType())).add("passages", T.ArrayType(T.BinaryType())))
+    texts = annotate(rows, "text", added, lambda: _reader(sent.value, *table.value), [id_col, "held_out"], chunk=ENCODED_BYTES)
+    texts = materialize_stage(texts.withColumn("row", F.monotonically_increasing_id()), f"{root}/texts")
+
+    passages = texts.where("NOT held_out").select("row", F.posexplode("passages").alias("at", "ids"))
+    vocabulary, model = fit(passages.select("at", "ids", ((F.col("row") + F.col("at")) % ROUNDS).alias("turn")), definition)
+    fitted = spark.sparkContext.broadcast((vocabulary, model))
 
-    rare = (scored.select("row", F.explode("rare").alias("hash")).join(counts.where(F.col("n") < often), "hash")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            ids, of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+            at = np.arange(len(of)) - np.searchsorted(of, of)
+            log_p = np.concatenate([np.zeros(0), *[
+                score_passages(*fitted.value, ids.slice(i, SCORED_PASSAGES).to_pylist(), at[i:i + SCORED_PASSAGES])
+                for i in range(0, len(ids), SCORED_PASSAGES)]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(of, log_p, minlength=len(lists)))],
+                                             names=["row", "score"])
+
+    scores = texts.select("row", "passages").mapInArrow(score, "row long, score double")
+    scored = texts.drop("passages").join(materialize_stage(scores, f"{root}/scores"), "row")
+
+    rare = (texts.select("row", F.explode("rare").alias("hash")).join(counts.where(F.col("n") < often), "hash")
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log")))
     logs = F.col("often_log") + F.coalesce("rare_log", F.lit(0.0)) + float(np.log10(n_docs + 1))
     known = F.col("often_known") + F.coalesce("rare_known", F.lit(0)) + int(n_docs > 0)

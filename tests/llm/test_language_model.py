@@ -65,6 +65,23 @@ def test_long_texts_are_learnt_whole(spark, tokenizer_json, monkeypatch):
     assert all(np.array_equal(g, w) for g, w in zip(got, want, strict=True))
 
 
+def test_passages_score_like_whole_texts(tokenizer_json):
+    """Scoring needs no second encoding: the passages that the model learns from give a text's score too."""
+    with open(tokenizer_json, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    texts = [" ".join(f"word{i} of {i * i}" for i in range(n)) for n in (0, 3, 1500)]
+    ids, lengths = encoder.encode(texts)
+    vocabulary = language_model.Vocabulary(Counter(ids[:2000].tolist()), encoder.vocabulary_size)
+    model = attention.new_model(vocabulary.counts)
+    passages = language_model.cut_passages(ids, lengths, encoder.vocabulary_size)
+    at = np.concatenate([np.arange(len(p)) for p in passages])
+    got = language_model.score_passages(vocabulary, model, [p for ps in passages for p in ps], at)
+    inputs, targets = vocabulary.windows(ids, lengths)
+    unseen = (targets == vocabulary.other).sum() * vocabulary.log_other
+    want = (attention.log_probabilities(model, inputs, targets).sum() + unseen) / math.log(10)
+    assert len(got) == len(at) > 3 and got.sum() == pytest.approx(want, rel=1e-5)
+
+
 def small_model():
     rng = np.random.default_rng(1)
     model = attention.new_model(np.array([9.0, 7, 5, 3, 2, 1, 1]))
