@@ -1,5 +1,7 @@
 """The wide extract from raw tables, and what is predicted and trained from such extracts."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def test_folds_without_two_classes_to_learn_from(spark):
     assert wide_extract.score_by_other_folds(one_class.where("false")).collect() == []
 
 
+def test_folds_are_fitted_at_the_same_time(spark):
+    rows = spark.range(20).select(F.col("id").alias("subject_id"), F.col("id").alias("icustay_id"), (F.col("id") % 2).cast("int").alias("aki_flag"))
+    all_there = Barrier(5, timeout=60)
+
+    def fit_and_score(train, held_out):
+        all_there.wait()
+        return held_out.withColumn("score", F.lit(float(train.count())))
+
+    scored = wide_extract.score_by_other_folds(rows, fit_and_score=fit_and_score).collect()
+    assert [r.score for r in scored] == [16.0] * 20
+
+
 def made_up_rows(spark):
     """Rows made up for the test: repeated ones, gaps, and an empty column. The target follows x."""
     rows = spark.range(90).select(
