@@ -61,6 +61,17 @@ def made_up_rows(spark):
     return rows.withColumn("ill", (F.col("x") > 4).cast("int"))
 
 
+def test_classifiers_are_fitted_at_the_same_time(spark, tmp_path, monkeypatch):
+    both_there = Barrier(2, timeout=60)
+    for name in ("fit_random_forest", "fit_logistic_regression"):
+        def fit(*args, fit=getattr(training.mdl, name), **options):
+            both_there.wait()
+            return fit(*args, **options)
+        monkeypatch.setattr(training.mdl, name, fit)
+    rows = made_up_rows(spark).select(F.monotonically_increasing_id().alias("id"), "x", "kind", "ill")
+    assert training.train_classifiers(rows, str(tmp_path), key="id", label="ill").scored.count() == 3 * 18
+
+
 def test_classifiers_train_from_any_labelled_csv(spark, tmp_path):
     write_csv(made_up_rows(spark), str(tmp_path / "rows.csv"))
     found = training.evaluate_from_csv(spark, str(tmp_path / "rows.csv"), "ill", str(tmp_path / "out")).collect()
