@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import models as mdl
+from cohortlab.operators import neighbors
 from cohortlab.operators import prepare as prep
 from cohortlab.operators.neighbors import approximate_nearest_neighbors, nearest_neighbors
 from cohortlab.plans import scoring
@@ -144,6 +145,13 @@ def test_block_bounds_rule_out_most_pairs(spark):
     assert len(found) == 540 and compared.value < 540 * 540 / 2
 
 
+def test_copies_of_a_query_do_not_grow_with_the_table(spark):
+    rows = spark.range(100_000).select("id", F.array(F.rand(1), F.rand(2)).alias("x"), F.array(F.lit(True)).alias("valid"))
+    _, bounds = neighbors._fit_blocks(rows, 2, 1)
+    assert len(bounds.block) <= 2 * neighbors.MAX_BLOCKS <= 256  # halving may overshoot
+    assert bounds.rows.sum() == 100_000
+
+
 def test_search_without_candidates_or_queries(spark):
     _, df, cols = _points(spark, 30, 2)
     none = df.where("id < 0")
