@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,13 @@ def test_copies_of_a_query_do_not_grow_with_the_table(spark):
     assert bounds.rows.sum() == 100_000
 
 
+def test_copies_of_queries_are_handed_on_in_parts():
+    part = pd.DataFrame({"id": range(50), "x": [np.zeros(4)] * 50, "want": [np.ones(1, bool)] * 50})
+    parts = list(neighbors.copies_for_blocks(part, np.ones((50, 30), bool), np.arange(30), cells=400))
+    assert max(map(len, parts)) == 100
+    assert len(pd.concat(parts).drop_duplicates(["id", "grp"])) == 1500
+
+
 def test_search_without_candidates_or_queries(spark):
     _, df, cols = _points(spark, 30, 2)
     none = df.where("id < 0")
