@@ -160,6 +160,18 @@ def test_copies_of_queries_are_handed_on_in_parts():
     assert len(pd.concat(parts).drop_duplicates(["id", "grp"])) == 1500
 
 
+def test_rough_distances_lose_no_neighbour():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 4, size=(400, 6)).astype(float)  # many equal distances
+    x[:, 0] += 1e9  # large next to the differences
+    x[rng.random(x.shape) < 0.2] = np.nan
+    rows = pd.DataFrame({"id": rng.permutation(400), "x": list(x), "valid": [np.ones(1, bool)] * 400, "want": [np.ones(1, bool)] * 400})
+    found = neighbors._nearest_of_part(rows, rows, 5, True)
+    for i in range(0, 400, 23):
+        near = sorted((_nan_euclid(x[i], x[m]), rows.id[m]) for m in range(400) if m != i)[:5]
+        assert found.loc[found.query_id == rows.id[i], "cand_id"].to_list() == [m for _, m in near]
+
+
 def test_search_without_candidates_or_queries(spark):
     _, df, cols = _points(spark, 30, 2)
     none = df.where("id < 0")
