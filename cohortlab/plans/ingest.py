@@ -11,6 +11,9 @@ tasks instead of one, and each file is sorted by time.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,28 @@ from cohortlab.session import checkpoint, new_run_dir
 from cohortlab.sources.tables import SCHEMAS, SourceTables
 
 
+#: Rows that a task sorts or tells apart, all of which it may hold in memory.
+TASK_ROWS = 500_000
+
+
+def _tasks(rows: DataFrame, least: int) -> int:
+    """Tasks that the rows take, so that the memory of one doesn't grow with the table."""
+    return max(least, math.ceil(rows.count() / TASK_ROWS))
+
+
+def deal_by(events: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Rows that are equal in ``columns`` in one task, before they are told apart.
+
+    Without this, each task would first collect the different rows of its part of a file, which can be millions.
+    """
+    return events.repartition(_tasks(events, events.sparkSession.sparkContext.defaultParallelism), *columns)
+
+
 def _write_clean_and_quarantine(flagged: DataFrame, columns: list[str], out: str) -> DataFrame:
     flagged = checkpoint(flagged)
     spark = flagged.sparkSession
     clean = flagged.filter(F.col("reason").isNull()).select(*columns)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = _tasks(clean, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     (
         clean.repartitionByRange(parts, "itemid", "charttime", "row_id")
         .sortWithinPartitions("itemid", "charttime", "row_id")
@@ -41,7 +61,9 @@ def _known_items(d_items: DataFrame, linksto: str) -> DataFrame:
 
 def clean_chartevents(chartevents: DataFrame, d_items: DataFrame) -> DataFrame:
     """One row per measurement (smallest ``row_id``), with ``reason`` NULL when usable."""
-    kept = dedupe_measurements(chartevents, MEASUREMENT_COLUMNS)
+    # Copies agree in the other columns too, and 0.0 and -0.0 are one number but not dealt alike.
+    dealt = deal_by(chartevents, [c for c in MEASUREMENT_COLUMNS if c != "valuenum"])
+    kept = dedupe_measurements(dealt, MEASUREMENT_COLUMNS)
     flagged = kept.join(_known_items(d_items, "chartevents"), "itemid", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_item"))
@@ -53,7 +75,7 @@ def clean_chartevents(chartevents: DataFrame, d_items: DataFrame) -> DataFrame:
 
 def clean_labevents(labevents: DataFrame, d_items: DataFrame) -> DataFrame:
     """One row per ``row_id`` (repeated deliveries dropped), with ``reason`` NULL when usable."""
-    kept = labevents.dropDuplicates(["row_id"])
+    kept = deal_by(labevents, ["row_id"]).dropDuplicates(["row_id"])
     flagged = kept.join(_known_items(d_items, "labevents"), "itemid", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_item"))

@@ -1,6 +1,7 @@
 """Ingest jobs and the final state of the streaming jobs against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.plans import cohort_sql, ingest, ingest_sql
 from cohortlab.streaming import jobs as streams
@@ -37,6 +38,14 @@ def test_quarantine_and_clean_hold_every_kept_row_once(spark, odd_dir, tmp_path)
     assert clean.select("row_id").intersect(quarantine.select("row_id")).count() == 0
 
 
+def test_tasks_follow_the_rows_and_keep_copies_together(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 50)
+    rows = spark.range(2000).selectExpr("id AS row_id", "id % 1000 AS subject_id")
+    dealt = ingest.deal_by(rows, ["subject_id"]).withColumn("task", F.spark_partition_id())
+    assert dealt.groupBy("task").count().count() >= 36  # of 40; a few may stay empty
+    assert dealt.groupBy("subject_id").agg(F.countDistinct("task").alias("n")).where("n > 1").isEmpty()
+
+
 def test_missing_declared_column_fails(spark, tmp_path):
     from cohortlab.sources.tables import SchemaMismatch, read_table
 
