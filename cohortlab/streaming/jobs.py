@@ -189,7 +189,8 @@ def run_chartevents_dedup(spark: SparkSession, folder: str, file_filter: str | N
     """
     events = stream_source(spark, folder, "chartevents", file_filter, max_files_per_trigger)
     schema = SCHEMAS["chartevents"]
-    stamped = events.withColumn("_batch_time", F.current_timestamp())
+    # Dealt out first, or each task would collect the measurements of its part of a file, which can be millions.
+    stamped = events.repartition("row_id").withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*MEASUREMENT_COLUMNS).agg(
         F.min("row_id").alias("row_id"),
         F.min("_batch_time").alias("_first_seen"),
