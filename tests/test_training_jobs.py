@@ -153,6 +153,14 @@ def test_copies_of_a_query_do_not_grow_with_the_table(spark):
     assert bounds.rows.sum() == 100_000
 
 
+def test_tasks_share_small_files_of_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "TASK_ROWS", 100)
+    x, flags = F.array(F.rand(1), F.rand(2)).alias("x"), F.array(F.lit(True))
+    rows = spark.range(0, 1000, numPartitions=1).select("id", x, flags.alias("valid"), flags.alias("want"))
+    _, bounds = neighbors._fit_blocks(rows, 2, 1)
+    assert neighbors._with_blocks(rows, 1000, bounds, 5).rdd.getNumPartitions() == 11
+
+
 def test_copies_of_queries_are_handed_on_in_parts():
     part = pd.DataFrame({"id": range(50), "x": [np.zeros(4)] * 50, "want": [np.ones(1, bool)] * 50})
     parts = list(neighbors.copies_for_blocks(part, np.ones((50, 30), bool), np.arange(30), cells=400))
