@@ -23,6 +23,7 @@ FEATURE_SCHEMA = (
     "subject_id bigint, hadm_id bigint, icustay_id bigint, gender string, age int, ethnicity string, admission_type string, "
     "insurance string, weight_kg double, gcs_first double, creatinine_baseline double, creatinine_max_7d double, "
     "creatinine_rise double, creatinine_ratio double, in_hospital_death int, aki_flag int")
+#: Tables whose rows arrive with their admission.
 BY_ADMISSION = ("admissions", "icustays", "diagnoses_icd", "labevents", "chartevents")
 #: Months refreshed at the same time. Most are small, so their jobs leave cores idle.
 AT_ONCE = 8
@@ -52,23 +53,25 @@ def upsert_final_features(spark: SparkSession, source_dir: str, out_dir: str | N
     """The feature table from a refresh for each calendar month of admissions.
 
     Events follow their admission; labs without one are left out. The source tables are written
-    by month once, so each refresh reads its month only. No stay belongs to two months, so
-    several are refreshed at once.
+    by month once, patients in each month of theirs, so a refresh reads its month only. No stay
+    belongs to two months, so several are refreshed at once.
     """
     out, arrivals = f"{out_dir or new_run_dir(spark, 'refresh')}/features", new_run_dir(spark, "arrivals")
     tables = SourceTables(spark, source_dir)
-    month = checkpoint(tables.admissions.select("hadm_id", F.date_format("admittime", "yyyyMM").cast("int").alias("month")))
-    arrived = {"patients": checkpoint(tables.patients)}
-    for name in BY_ADMISSION:
-        rows = tables.table(name).join(month, "hadm_id").hint("rebalance", "month")
+    admitted = checkpoint(tables.admissions.select("subject_id", "hadm_id", F.date_format("admittime", "yyyyMM").cast("int").alias("month")))
+    by_admission = admitted.select("hadm_id", "month")
+    months_of = {"patients": admitted.select("subject_id", "month").distinct()} | dict.fromkeys(BY_ADMISSION, by_admission)
+    arrived = {}
+    for name, month in months_of.items():
+        rows = tables.table(name).join(month, month.columns[0]).hint("rebalance", "month")
         rows.write.partitionBy("month").parquet(f"{arrivals}/{name}")
         arrived[name] = spark.read.parquet(f"{arrivals}/{name}")
 
     def refresh(number: int, of: int) -> None:
-        rows = {n: t.where(F.col("month") == of).drop("month") if n in BY_ADMISSION else t for n, t in arrived.items()}
+        rows = {n: t.where(F.col("month") == of).drop("month") for n, t in arrived.items()}
         refresh_features(out, number, FrameTables(spark, rows))
 
-    months = [r.month for r in month.select("month").distinct().orderBy("month").collect()]
+    months = [r.month for r in admitted.select("month").distinct().orderBy("month").collect()]
     with ThreadPool(AT_ONCE) as pool:
         pool.starmap(refresh, enumerate(months), chunksize=1)
     return current_features(spark, out)

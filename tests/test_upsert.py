@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cohortlab.plans import upsert
 from cohortlab.plans.cohort import feature_table
 from cohortlab.plans.cohort_sql import FEATURE_TABLE_SQL
 from cohortlab.plans.upsert import current_features, refresh_features, upsert_final_features
@@ -50,3 +51,14 @@ def test_late_diagnoses_delete_and_insert_stays(spark, sf01, tmp_path):
 def test_refresh_by_month_gives_the_feature_table(spark, sf001, tmp_path):
     for _ in range(2):  # the second run finds the first one's changes
         check_against_sql(upsert_final_features(spark, sf001, str(tmp_path)), FEATURE_TABLE_SQL, sf001)
+
+
+def test_each_refresh_reads_only_patients_admitted_in_its_month(spark, sf001, tmp_path, monkeypatch):
+    read = []
+
+    def note(path, number, sources):
+        read.append([{r[0] for r in sources.table(n).select("subject_id").collect()} for n in ("patients", "admissions")])
+
+    monkeypatch.setattr(upsert, "refresh_features", note)
+    upsert_final_features(spark, sf001, str(tmp_path))
+    assert read and all(patients == admitted for patients, admitted in read)
