@@ -41,8 +41,8 @@ ROUNDS, PASSAGES_PER_TASK, LEAST_TASKS, LEAST_STEPS, BATCH = 3, 12288, 4, 150, 2
 #: More passes over few passages would learn them by heart.
 MOST_PASSES = 40
 _PART = 4096
-#: Bytes of text encoded at once; each distinct word among them is encoded once.
-ENCODED_BYTES = 8 << 20
+#: Bytes of text encoded at once; each distinct word among them is encoded once. A task takes about 30 times as much memory.
+ENCODED_BYTES = 4 << 20
 #: Passages and windows scored at once.
 SCORED_PASSAGES, SCORED_WINDOWS = 1024, 256
 

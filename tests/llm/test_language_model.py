@@ -1,5 +1,6 @@
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -82,6 +83,18 @@ def test_passages_score_like_whole_texts(tokenizer_json):
     assert len(got) == len(at) > 3 and got.sum() == pytest.approx(want, rel=1e-5)
 
 
+def test_encoding_a_piece_of_text_takes_bounded_memory(tokenizer_json):
+    with open(tokenizer_json, encoding="utf-8") as file:
+        read = language_model._reader(file.read(), np.zeros(0, np.uint64), np.zeros(0))
+    text = " ".join(f"w{i % 5000}" for i in range(2000))
+    texts = [text] * (language_model.ENCODED_BYTES // len(text))
+    tracemalloc.start()
+    read(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 130e6, peak
+
+
 def small_model():
     rng = np.random.default_rng(1)
     model = attention.new_model(np.array([9.0, 7, 5, 3, 2, 1, 1]))
