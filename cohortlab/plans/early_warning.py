@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.cohort import ADMISSION_KEYS
 from cohortlab.operators.events import CREATININE_ITEM, VITAL_ITEMS, creatinine_readings, valid_chart_values
-from cohortlab.operators.models import fit_random_forest, score_model
-from cohortlab.operators.prepare import with_class_weights
 from cohortlab.operators.ranking import exact_quantiles
+from cohortlab.operators.shallow_forest import fit_shallow_forest
 from cohortlab.plans.cohort import FeaturePipeline
 from cohortlab.plans.events import onset_of_aki
 from cohortlab.plans.wide_extract import LAB_ITEMS, LAB_PLACEHOLDER, score_by_other_folds
@@ -70,11 +69,9 @@ def hourly_risk_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def _hourly_scores(train: DataFrame, held_out: DataFrame) -> DataFrame:
     """Scores by a class-weighted forest; gaps take the mean of the rows it learns from."""
     means = train.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in MEASURES]).first().asDict()
-    columns = ["icustay_id", "hour", *MEASURES, "aki_next_48h"]
-    weighted = with_class_weights(train.select(*columns).fillna(means), "aki_next_48h", "weight")
-    forest = fit_random_forest(weighted, ["hour", *MEASURES], "aki_next_48h", "weight", max_depth=DEPTH, key="icustay_id")
-    rows = held_out.select(*columns).fillna(means).withColumn("row", F.struct("icustay_id", "hour"))
-    return score_model(forest, rows, "row", "aki_next_48h", "").select("row.*", "score")
+    key = ["icustay_id", "hour"]
+    forest = fit_shallow_forest(train.fillna(means), ["hour", *MEASURES], "aki_next_48h", key, depth=DEPTH)
+    return forest.score(held_out.fillna(means), key)
 
 
 def judge_alerts(scored: DataFrame) -> DataFrame:
